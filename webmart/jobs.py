@@ -7,11 +7,26 @@ Jobs that write take a fresh folder under the shared checkpoint root.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from webmart import schema as S
+from webmart.operators import checks as Q
 from webmart.operators import models as M
+from webmart.operators import prepare as P
+from webmart.operators import quality as QA
 from webmart.operators import reports as R
-from webmart.session import read_raw_events, read_table
+from webmart.plans import pipeline
+from webmart.sources import csv_dump, landing, raw_table
+from webmart.session import new_workspace, read_raw_events, read_redeliveries, read_table, unique_name
+
+# The day reloaded by the single-day load and daily-run jobs.
+RELOAD_DAY = dt.date(2025, 3, 11)
+# Site origin used to rebuild page locations from paths.
+SITE_ORIGIN = "https://store.example.net"
 
 
 class Marts:
@@ -116,3 +131,210 @@ def new_vs_returning_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.attribution_disagreement(marts(spark, data_dir).stg)
+
+
+# --- checks -----------------------------------------------------------------
+
+
+def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = marts(spark, data_dir)
+    return Q.run_checks(m.stg, m.events, m.sessions, m.dim)
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_not_null(marts(spark, data_dir).stg, Q.NOT_NULL_COLUMNS, Q.STG_FAILURE_COLUMNS)
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_unique(marts(spark, data_dir).events, "event_key")
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_accepted_values(marts(spark, data_dir).stg, "event_name", S.ACCEPTED_EVENT_NAMES)
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event fact of the merged raw table against a dimension built before the merge."""
+    landed = read_raw_events(spark, data_dir)
+    merged = QA.apply_redeliveries(landed, read_redeliveries(spark, data_dir))
+    child = M.fct_events(M.stg_events(merged))
+    parent = M.dim_traffic_source(M.stg_events(landed))
+    bad = Q.check_relationships(child, "traffic_source_key", parent, "traffic_source_key")
+    return bad.select("event_key", "session_key", "traffic_source_key", "event_date")
+
+
+def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.table_fingerprint(read_raw_events(spark, data_dir))
+
+
+# --- data quality -----------------------------------------------------------
+
+
+def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean rows to a raw table and bad rows to a quarantine table; return the latter."""
+    ws = new_workspace(spark, "quarantine")
+    clean, bad = QA.split_quarantine(read_raw_events(spark, data_dir))
+    landing.write_days(clean, os.path.join(ws, "raw_events"))
+    bad.write.mode("overwrite").parquet(os.path.join(ws, "quarantine"))
+    return spark.read.parquet(os.path.join(ws, "quarantine")).select(*S.RAW_COLUMNS, "reason")
+
+
+def payload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QA.payload_quality_report(read_raw_events(spark, data_dir))
+
+
+def repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QA.repeated_rows(read_raw_events(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QA.late_arrival_report(read_raw_events(spark, data_dir))
+
+
+def cross_date_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QA.cross_date_sessions(read_raw_events(spark, data_dir))
+
+
+def session_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QA.session_gap_audit(read_raw_events(spark, data_dir))
+
+
+def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QA.redelivery_diff(read_raw_events(spark, data_dir), read_redeliveries(spark, data_dir))
+
+
+# --- row shaping ------------------------------------------------------------
+
+
+def extract_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.extract_event_params(read_raw_events(spark, data_dir))
+
+
+def normalize_traffic_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.normalize_traffic_source(read_raw_events(spark, data_dir))
+
+
+def pack_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.pack_event_params(marts(spark, data_dir).stg)
+
+
+def to_event_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.to_event_timestamp(read_raw_events(spark, data_dir))
+
+
+def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.page_fields(P.paths_of_locations(marts(spark, data_dir).stg), SITE_ORIGIN)
+
+
+def assign_traffic_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.assign_traffic_source(read_raw_events(spark, data_dir), read_table(spark, data_dir, "traffic_mix"))
+
+
+def flag_engaged_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.flag_engaged_sessions(read_raw_events(spark, data_dir))
+
+
+def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.partition_row_counts(read_raw_events(spark, data_dir))
+
+
+# --- landing, raw table and loads --------------------------------------------
+
+
+def land_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all raw events into a fresh folder and read the folder back."""
+    root = os.path.join(new_workspace(spark, "landing"), "events")
+    landing.land_event_days(read_raw_events(spark, data_dir), root)
+    return landing.scan_landing(spark, root)
+
+
+def scan_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = os.path.join(new_workspace(spark, "landing"), "events")
+    landing.land_event_days(read_raw_events(spark, data_dir), root)
+    return landing.scan_landing(spark, root)
+
+
+def scan_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = os.path.join(new_workspace(spark, "landing"), "events")
+    landing.land_event_days(read_raw_events(spark, data_dir), root)
+    return landing.scan_landing_day(spark, root, RELOAD_DAY)
+
+
+def create_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create ``raw.events`` when absent (its files under the shared folder)."""
+    ws = new_workspace(spark, "raw")
+    return raw_table.create_raw_table(spark, "raw.events", os.path.join(ws, "events"), os.path.join(ws, "raw.db"))
+
+
+def _raw_table_with_landed(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """A fresh raw table holding every landed row; returns (table, workspace)."""
+    ws = new_workspace(spark, "raw")
+    table = f"raw.{unique_name('events')}"
+    raw_table.create_raw_table(spark, table, os.path.join(ws, "events"), os.path.join(ws, "raw.db"))
+    raw_table.replace_days(spark, table, read_raw_events(spark, data_dir))
+    return table, ws
+
+
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QA.latest_delivery_rows(read_redeliveries(spark, data_dir))
+
+
+def load_raw_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the latest re-export of the reload day, then reload that day."""
+    table, ws = _raw_table_with_landed(spark, data_dir)
+    root = os.path.join(ws, "landing")
+    day_rows = _deliveries(spark, data_dir).where(F.col("event_date") == F.lit(RELOAD_DAY))
+    landing.land_event_days(day_rows, root)
+    return raw_table.load_raw_day(spark, table, root, RELOAD_DAY)
+
+
+def backfill_raw_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace every re-exported date with its latest delivery in one write."""
+    table, _ = _raw_table_with_landed(spark, data_dir)
+    return raw_table.backfill_raw_days(spark, table, _deliveries(spark, data_dir))
+
+
+def apply_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the merged raw table and read it back."""
+    path = os.path.join(new_workspace(spark, "merged"), "raw_events")
+    merged = QA.apply_redeliveries(read_raw_events(spark, data_dir), read_redeliveries(spark, data_dir))
+    landing.write_days(merged, path)
+    return landing.scan_landing(spark, path)
+
+
+def export_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = os.path.join(new_workspace(spark, "csv"), "events")
+    csv_dump.export_events_csv(read_raw_events(spark, data_dir), path)
+    return csv_dump.read_events_csv(spark, path)
+
+
+# --- pipelines --------------------------------------------------------------
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, ws = _raw_table_with_landed(spark, data_dir)
+    names = pipeline.MartNames.under(os.path.join(ws, "marts"), prefix=unique_name("m") + "_")
+    return pipeline.build_marts(spark, table, names)
+
+
+def run_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, ws = _raw_table_with_landed(spark, data_dir)
+    names = pipeline.MartNames.under(os.path.join(ws, "marts"), prefix=unique_name("m") + "_")
+    return pipeline.run_daily(spark, RELOAD_DAY, _deliveries(spark, data_dir), os.path.join(ws, "landing"), table, names)
+
+
+def incremental_session_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the session fact of the landed rows, merge re-exports, update affected sessions."""
+    ws = new_workspace(spark, "sessions")
+    landed = read_raw_events(spark, data_dir)
+    redeliveries = read_redeliveries(spark, data_dir)
+    stored_path = os.path.join(ws, "fct_sessions_v1")
+    M.fct_sessions(M.stg_events(landed)).write.parquet(stored_path)
+    merged = QA.apply_redeliveries(landed, redeliveries)
+    updated = pipeline.incremental_session_rebuild(
+        spark.read.parquet(stored_path), merged, pipeline.affected_sessions(landed, redeliveries)
+    )
+    out = os.path.join(ws, "fct_sessions_v2")
+    updated.write.parquet(out)
+    return spark.read.parquet(out)
+

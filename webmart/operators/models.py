@@ -132,8 +132,8 @@ def sessions_with_channel(sessions: DataFrame, dim: DataFrame) -> DataFrame:
     return sessions.join(dim.select("traffic_source_key", "channel_group"), "traffic_source_key", "inner")
 
 
-# Reference SQL (DuckDB) for the staging view over a ``landed_events`` view.
-STG_EVENTS_SQL = """
+# Reference SQL (DuckDB) for the staging view over a raw-events relation.
+STG_EVENTS_OVER_SQL = """
 SELECT event_date, event_timestamp, make_timestamp(event_timestamp) AS event_at,
        event_name, user_pseudo_id, ga_session_id, session_engaged,
        device_category, operating_system, browser, country,
@@ -144,8 +144,9 @@ SELECT event_date, event_timestamp, make_timestamp(event_timestamp) AS event_at,
        CASE WHEN json_valid(event_params) THEN json_extract_string(event_params, '$.page_title') END AS page_title,
        TRY_CAST(CASE WHEN json_valid(event_params) THEN json_extract_string(event_params, '$.value') END AS DOUBLE) AS event_value,
        CASE WHEN json_valid(event_params) THEN json_extract_string(event_params, '$.currency') END AS currency
-FROM landed_events
+FROM {source}
 """
+STG_EVENTS_SQL = STG_EVENTS_OVER_SQL.format(source="landed_events")
 
 _CHANNEL_CASE_SQL = """CASE WHEN medium IN ('cpc', 'ppc', 'paid') THEN 'paid search'
             WHEN medium = 'organic' THEN 'organic search'
@@ -194,9 +195,12 @@ FROM (
 )
 """
 
-# Common table expressions defining all models over ``landed_events``.
-MARTS_CTE_SQL = f"""
-WITH stg_events AS ({STG_EVENTS_SQL}),
+
+
+def marts_cte(source: str, prelude: str = "") -> str:
+    """Common table expressions defining all models over the relation ``source``."""
+    return f"""
+WITH {prelude}stg_events AS ({STG_EVENTS_OVER_SQL.format(source=source)}),
 dim_traffic_source AS ({DIM_TRAFFIC_SOURCE_SQL}),
 fct_events AS ({FCT_EVENTS_SQL}),
 fct_sessions AS ({FCT_SESSIONS_SQL}),
@@ -205,6 +209,10 @@ session_channels AS (
 )
 """
 
+
+# Common table expressions defining all models over ``landed_events``.
+MARTS_CTE_SQL = marts_cte("landed_events")
+
 STG_EVENTS_QUERY_SQL = MARTS_CTE_SQL + "SELECT * FROM stg_events"
 DIM_TRAFFIC_SOURCE_QUERY_SQL = MARTS_CTE_SQL + "SELECT * FROM dim_traffic_source"
 FCT_EVENTS_QUERY_SQL = MARTS_CTE_SQL + "SELECT * FROM fct_events"

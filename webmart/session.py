@@ -26,6 +26,11 @@ def read_raw_events(spark: SparkSession, data_dir: str, name: str = "landed_even
     return spark.read.schema(S.RAW_SCHEMA).parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def read_redeliveries(spark: SparkSession, data_dir: str, name: str = "event_redeliveries") -> DataFrame:
+    """Read re-exported days: delivery id and arrival time, then the raw columns."""
+    return spark.read.schema(S.REDELIVERY_SCHEMA).parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
