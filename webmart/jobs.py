@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmart import schema as S
+from webmart.operators import attribution as A
 from webmart.operators import checks as Q
+from webmart.operators import graph as G
 from webmart.operators import models as M
 from webmart.operators import prepare as P
 from webmart.operators import quality as QA
@@ -338,3 +340,34 @@ def incremental_session_rebuild(spark: SparkSession, data_dir: str) -> DataFrame
     updated.write.parquet(out)
     return spark.read.parquet(out)
 
+
+
+# --- attribution and navigation ---------------------------------------------
+
+
+def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = marts(spark, data_dir)
+    return A.last_touch_attribution(m.sessions, m.dim)
+
+
+def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = marts(spark, data_dir)
+    return A.linear_attribution(m.sessions, m.dim)
+
+
+def user_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = marts(spark, data_dir)
+    return A.user_journeys(m.sessions, m.dim)
+
+
+def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = marts(spark, data_dir)
+    return A.markov_channel_attribution(spark, m.sessions, m.dim)
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.page_transitions(marts(spark, data_dir).stg)
+
+
+def page_rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.page_rank(spark, G.page_transitions(marts(spark, data_dir).stg))
