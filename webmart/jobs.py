@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmart import schema as S
+from webmart.operators import approx as X
 from webmart.operators import attribution as A
 from webmart.operators import checks as Q
 from webmart.operators import graph as G
+from webmart.operators import learn as L
 from webmart.operators import models as M
 from webmart.operators import prepare as P
 from webmart.operators import quality as QA
 from webmart.operators import reports as R
 from webmart.plans import pipeline
 from webmart.sources import csv_dump, landing, raw_table
+from webmart.streaming import streams as ST
 from webmart.session import new_workspace, read_raw_events, read_redeliveries, read_table, unique_name
 
 # The day reloaded by the single-day load and daily-run jobs.
@@ -371,3 +374,113 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.page_rank(spark, G.page_transitions(marts(spark, data_dir).stg))
+
+
+# --- streaming ----------------------------------------------------------------
+
+
+def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed_events table of ``data_dir`` read as a file stream."""
+    return ST.event_stream(spark, data_dir, file_glob="landed_events.parquet")
+
+
+def stream_land_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.run_land(spark, _event_stream(spark, data_dir), new_workspace(spark, "stream-land"))
+
+
+def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.run_dedup(spark, _event_stream(spark, data_dir), new_workspace(spark, "stream-dedup"))
+
+
+def stream_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = _event_stream(spark, data_dir)
+    latest = ST.run_update_log(
+        spark, ST.channel_counts(events), new_workspace(spark, "stream-channels"),
+        ["event_date", "channel_group"], ["events", "purchases"],
+    )
+    return ST.channel_counts_result(latest)
+
+
+def stream_session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = _event_stream(spark, data_dir)
+    latest = ST.run_update_log(
+        spark, ST.session_rollup(events), new_workspace(spark, "stream-sessions"),
+        ["user_pseudo_id", "ga_session_id"], ["event_count", "start_us", "end_us", "purchases", "revenue_sum"],
+    )
+    return ST.session_rollup_result(latest)
+
+
+def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = _event_stream(spark, data_dir)
+    latest = ST.run_update_log(
+        spark, ST.hourly_revenue(events), new_workspace(spark, "stream-hourly"),
+        ["window_start"], ["window_end", "purchases", "revenue_sum"],
+    )
+    return ST.hourly_revenue_result(latest)
+
+
+def stream_check_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = _event_stream(spark, data_dir)
+    latest = ST.run_update_log(
+        spark, ST.check_alerts(events), new_workspace(spark, "stream-alerts"),
+        ["event_date"], ["null_user", "null_session_id", "null_event_name", "unknown_event_name"],
+    )
+    return ST.check_alerts_result(latest)
+
+
+def stream_burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = _event_stream(spark, data_dir)
+    latest = ST.run_update_log(
+        spark, ST.burst_counts(events), new_workspace(spark, "stream-bursts"),
+        ["user_pseudo_id", "window_start"], ["events"],
+    )
+    return ST.burst_users_result(latest)
+
+
+# --- sketches, sampling and anomalies -----------------------------------------
+
+
+def approx_users_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_users_by_channel(marts(spark, data_dir).stg)
+
+
+def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_daily_users(read_raw_events(spark, data_dir))
+
+
+def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = marts(spark, data_dir)
+    return X.approx_session_duration_quantiles(m.sessions, m.dim)
+
+
+def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.approx_top_pages(marts(spark, data_dir).stg)
+
+
+def sampled_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = marts(spark, data_dir)
+    return X.sampled_sessions(m.sessions, m.dim)
+
+
+def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.volume_anomalies(marts(spark, data_dir).stg)
+
+
+# --- learned models -------------------------------------------------------------
+
+
+def bot_user_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.bot_user_classifier(read_raw_events(spark, data_dir), read_table(spark, data_dir, "bot_labels"))
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.purchase_propensity(marts(spark, data_dir).stg)
+
+
+def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.session_clusters(marts(spark, data_dir).sessions)
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = marts(spark, data_dir)
+    return L.daily_revenue_forecast(m.sessions, m.dim)
