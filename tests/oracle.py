@@ -57,7 +57,7 @@ def assert_same(df, con, sql: str, places: int = 6) -> None:
     assert df.columns == cols, (df.columns, cols)
     got, want = rows_of_spark(df, places), rows_of_duck(con, sql, places)
     if got != want:
-        extra = list((got - want).items())[:5]
+        extra = list((got - want).items())[:3]
         missing = list((want - got).items())[:5]
         raise AssertionError(
             f"rows differ: spark {sum(got.values())} vs duckdb {sum(want.values())}\n"

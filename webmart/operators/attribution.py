@@ -39,13 +39,14 @@ def last_touch_attribution(sessions: DataFrame, dim: DataFrame) -> DataFrame:
         "user_pseudo_id",
         "ga_session_id",
         C.to_event_timestamp("session_start_at").alias("start_us"),
+        F.col("ga_session_id").isNull().alias("no_sid"),
         "channel_group",
         "purchases",
         "revenue",
     )
     s = s.withColumn("non_direct", F.when(F.col("channel_group") != F.lit("direct"), F.col("channel_group")))
     scanned = with_last_non_null(
-        s, ["user_pseudo_id"], "start_us", ["start_us", "ga_session_id"], "non_direct", "last_non_direct"
+        s, ["user_pseudo_id"], "start_us", ["start_us", "no_sid", "ga_session_id"], "non_direct", "last_non_direct"
     )
     converting = scanned.where(F.col("purchases") > 0)
     credited = F.coalesce("last_non_direct", "channel_group")
@@ -89,13 +90,12 @@ def linear_attribution(sessions: DataFrame, dim: DataFrame, days: int = LOOKBACK
     )
 
 
-def _journey_order() -> list:
-    return [F.col("start_us").isNull(), F.col("start_us"), F.col("ga_session_id")]
-
-
 def user_journeys(sessions: DataFrame, dim: DataFrame) -> DataFrame:
     """Each user's ordered channel path, session count, conversion and revenue.
 
+    Sessions are ordered by start, then session id; a missing start or id
+    sorts last.
+
     The path is one array per user by definition; it is assembled by a
     partial-aggregated ``collect_list`` of small structs and sorted once.
     """
@@ -110,6 +110,7 @@ def user_journeys(sessions: DataFrame, dim: DataFrame) -> DataFrame:
     step = F.struct(
         F.col("start_us").isNull().alias("no_start"),
         F.col("start_us").alias("start_us"),
+        F.col("ga_session_id").isNull().alias("no_sid"),
         F.col("ga_session_id").alias("ga_session_id"),
         F.col("channel_group").alias("channel_group"),
     )
@@ -143,16 +144,17 @@ def journey_transitions(sessions: DataFrame, dim: DataFrame) -> tuple[DataFrame,
         "user_pseudo_id",
         "ga_session_id",
         F.coalesce(C.to_event_timestamp("session_start_at"), F.lit(NO_START_LAST)).alias("k_us"),
+        F.col("ga_session_id").isNull().alias("no_sid"),
         "channel_group",
         (F.col("purchases") > 0).alias("converts"),
     )
-    order = F.struct("k_us", "ga_session_id")
+    order = F.struct("k_us", "no_sid", "ga_session_id")
     cut = s.groupBy("user_pseudo_id").agg(
         F.min(F.when(F.col("converts"), order)).alias("cutoff"), F.max(order).alias("last_key")
     )
     kept = s.join(cut, "user_pseudo_id").where(F.col("cutoff").isNull() | (order <= F.col("cutoff")))
-    kept = kept.select("user_pseudo_id", "ga_session_id", "k_us", "channel_group", "cutoff", "last_key")
-    prev = with_previous(kept, ["user_pseudo_id"], "k_us", ["k_us", "ga_session_id"], ["channel_group"])
+    kept = kept.select("user_pseudo_id", "ga_session_id", "k_us", "no_sid", "channel_group", "cutoff", "last_key")
+    prev = with_previous(kept, ["user_pseudo_id"], "k_us", ["k_us", "no_sid", "ga_session_id"], ["channel_group"])
     inner = prev.select(F.coalesce("prev_channel_group", F.lit(START)).alias("src"), F.col("channel_group").alias("dst"))
     end_key = F.coalesce(F.col("cutoff"), F.col("last_key"))
     ends = prev.where(order == end_key).select(
