@@ -17,9 +17,16 @@ from webmart.functions import columns as C
 
 
 def stg_events(raw: DataFrame) -> DataFrame:
-    """One typed row per raw row: event time, normalized source, payload fields."""
-    p = C.payload("event_params")
-    return raw.select(
+    """One typed row per raw row: event time, normalized source, payload fields.
+
+    The payload is parsed once into a struct in its own projection; taking
+    the four fields from that struct keeps a single JSON parse per row
+    (extracting them straight from the parser expression would let the
+    optimizer split it into one parse per field).
+    """
+    parsed = raw.select(*[c for c in raw.columns if c != "event_params"], C.payload("event_params").alias("_payload"))
+    p = F.col("_payload")
+    return parsed.select(
         "event_date",
         "event_timestamp",
         C.event_time("event_timestamp").alias("event_at"),
