@@ -8,12 +8,13 @@ sessions, not events).
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmart.functions import columns as C
 from webmart.operators import models as M
-from webmart.operators.ordered import with_last_non_null, with_previous
+from webmart.operators.ordered import prefix_sums_at, with_last_non_null, with_previous
+from webmart.session import ensure_checkpoint_dir
 
 DAY_US = 86_400 * 1_000_000
 LOOKBACK_DAYS = 30
@@ -58,33 +59,62 @@ def last_touch_attribution(sessions: DataFrame, dim: DataFrame) -> DataFrame:
 def linear_attribution(sessions: DataFrame, dim: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Split each conversion equally over the user's sessions in the prior ``days``.
 
-    A touch T belongs to conversion S when T starts in [S - days, S]; so
-    the number of touches of S is a backward range count and the credit a
-    touch receives is a forward range sum of 1/n over the conversions it
-    belongs to. Both are range-frame windows over the user's sessions, so
-    no (touch, conversion) pair is ever materialized.
+    A touch T belongs to conversion S when T starts in [S - days, S]. The
+    number of touches of S is count(start <= S) - count(start < S - days),
+    and the credit T receives is the sum of 1/n over conversions starting
+    in [T, T + days], again a difference of two prefix sums. Both are
+    bucketed prefix sums evaluated at probe times, so no (touch, conversion)
+    pair is materialized and a user with very many sessions is split by day.
     """
+    keys = ["user_pseudo_id"]
     s = channel_sessions(sessions, dim).where(
         F.col("user_pseudo_id").isNotNull() & F.col("session_start_at").isNotNull()
     ).select(
         "user_pseudo_id",
-        C.to_event_timestamp("session_start_at").alias("start_us"),
+        "ga_session_id",
+        C.to_event_timestamp("session_start_at").alias("t_us"),
         "channel_group",
         (F.col("purchases") > 0).alias("converts"),
         "revenue",
     )
+    # Four prefix passes read these sessions; materialize them once in the
+    # shared checkpoint folder instead of rebuilding the session fact four times.
+    ensure_checkpoint_dir(s.sparkSession)
+    s = s.checkpoint()
     span = days * DAY_US
-    by_user = Window.partitionBy("user_pseudo_id").orderBy("start_us")
-    back = by_user.rangeBetween(-span, 0)
-    ahead = by_user.rangeBetween(0, span)
-    with_n = s.withColumn("touches", F.count(F.lit(1)).over(back))
-    share = F.when(F.col("converts"), F.lit(1.0) / F.col("touches"))
-    rev_share = F.when(F.col("converts"), F.col("revenue") / F.col("touches"))
-    credited = with_n.select(
-        "channel_group",
-        F.sum(share).over(ahead).alias("conversion_credit"),
-        F.sum(rev_share).over(ahead).alias("revenue_credit"),
-    ).where(F.col("conversion_credit").isNotNull())
+    ids = [*keys, "ga_session_id"]
+    all_sessions = s.select(*keys, "t_us", F.lit(1).cast("bigint").alias("n"))
+    conv = s.where("converts").select(*ids, "t_us", "revenue")
+    # Touches of S: sessions with start <= S minus those with start < S - span.
+    window_ends = conv.select(*ids, "t_us", F.lit(True).alias("inclusive"), "revenue").unionByName(
+        conv.select(*ids, (F.col("t_us") - F.lit(span)).alias("t_us"), F.lit(False).alias("inclusive"), "revenue")
+    )
+    counted = prefix_sums_at(all_sessions, window_ends, keys, ["n"])
+    signed = F.when(F.col("inclusive"), F.col("n")).otherwise(-F.col("n"))
+    touches_of = counted.groupBy(*ids).agg(
+        F.max(F.when(F.col("inclusive"), F.col("t_us"))).alias("t_us"),
+        F.max("revenue").alias("revenue"),
+        F.sum(signed).alias("touches"),
+    )
+    shares = touches_of.select(
+        *keys,
+        "t_us",
+        F.lit(1).cast("bigint").alias("c"),
+        (F.lit(1.0) / F.col("touches")).alias("share"),
+        (F.col("revenue") / F.col("touches")).alias("rev_share"),
+    )
+    weights = ["c", "share", "rev_share"]
+    # Credit of T: conversions with start <= T + span minus those with start < T.
+    touch_ends = s.select(*ids, (F.col("t_us") + F.lit(span)).alias("t_us"), F.lit(True).alias("inclusive"), "channel_group")
+    touch_ends = touch_ends.unionByName(s.select(*ids, "t_us", F.lit(False).alias("inclusive"), "channel_group"))
+    summed = prefix_sums_at(shares, touch_ends, keys, weights)
+    sign = F.when(F.col("inclusive"), F.lit(1)).otherwise(F.lit(-1))
+    credited = (
+        summed.groupBy(*ids, "channel_group")
+        .agg(*[F.sum(sign * F.col(w)).alias(w) for w in weights])
+        .where(F.col("c") > 0)
+        .select("channel_group", F.col("share").alias("conversion_credit"), F.col("rev_share").alias("revenue_credit"))
+    )
     return credited.groupBy("channel_group").agg(
         F.sum("conversion_credit").alias("conversions"), C.money(F.sum("revenue_credit")).alias("revenue")
     )

@@ -105,3 +105,49 @@ def with_running_totals(
     )
     joined = d.join(summary, [*keys, b], "left")
     return joined.select(*df.columns, *[(F.col(f"_in_{n}") + F.col(f"_before_{n}")).alias(n) for n in sums])
+
+
+def prefix_sums_at(
+    data: DataFrame,
+    probes: DataFrame,
+    keys: list[str],
+    weights: list[str],
+    width_us: int = SESSION_BUCKET_US,
+) -> DataFrame:
+    """For every probe row, the totals of ``weights`` over the data rows of
+    the same ``keys`` whose time ``t_us`` is at or before the probe's
+    ``t_us`` (when the probe's boolean ``inclusive`` holds) or strictly
+    before it (otherwise).
+
+    ``data`` has ``keys``, ``t_us`` and the ``weights``; ``probes`` has
+    ``keys``, ``t_us``, ``inclusive`` and any other columns, which are
+    returned with one column per weight. Probes and data are merged and
+    ordered per (keys, time bucket); bucket totals carried across buckets
+    supply the part of each prefix before the probe's bucket, so a key with
+    very many rows is spread over many tasks.
+    """
+    b = "_bucket"
+    probe_cols = [c for c in probes.columns if c not in keys and c != "t_us"]
+    # At equal times: strict probes, then data, then inclusive probes.
+    d = data.select(
+        *keys, "t_us", F.lit(1).alias("_kind"), *weights,
+        *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_cols],
+    )
+    p = probes.select(
+        *keys, "t_us", F.when(F.col("inclusive"), F.lit(2)).otherwise(F.lit(0)).alias("_kind"),
+        *[F.lit(0).cast(data.schema[w].dataType).alias(w) for w in weights],
+        *probe_cols,
+    )
+    u = d.unionByName(p).withColumn(b, _bucket("t_us", width_us))
+    w_in = Window.partitionBy(*keys, b).orderBy("t_us", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for w in weights:
+        u = u.withColumn(f"_in_{w}", F.sum(w).over(w_in))
+    summary = u.groupBy(*keys, b).agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
+    w_b = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        *keys, b, *[F.coalesce(F.sum(f"_t_{w}").over(w_b), F.lit(0)).alias(f"_before_{w}") for w in weights]
+    )
+    probed = u.where(F.col("_kind") != F.lit(1)).join(summary, [*keys, b], "left")
+    return probed.select(
+        *keys, "t_us", *probe_cols, *[(F.col(f"_in_{w}") + F.col(f"_before_{w}")).alias(w) for w in weights]
+    )
