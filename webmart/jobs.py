@@ -26,7 +26,7 @@ from webmart.operators import reports as R
 from webmart.plans import pipeline
 from webmart.sources import csv_dump, landing, raw_table
 from webmart.streaming import streams as ST
-from webmart.session import new_workspace, read_raw_events, read_redeliveries, read_table, unique_name
+from webmart.session import ensure_checkpoint_dir, new_workspace, read_raw_events, read_redeliveries, read_table, unique_name
 
 # The day reloaded by the single-day load and daily-run jobs.
 RELOAD_DAY = dt.date(2025, 3, 11)
@@ -88,7 +88,7 @@ def daily_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
     m = marts(spark, data_dir)
-    return R.campaign_report(m.events, m.sessions, m.dim)
+    return R.campaign_report(m.stg, m.sessions)
 
 
 def landing_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +142,15 @@ def attribution_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirteen checks.
+
+    The session fact and the dimension are each built once (checkpointed to
+    the shared folder) and read by all checks that use them; the event-fact
+    checks need only key columns, which the scan prunes to.
+    """
     m = marts(spark, data_dir)
-    return Q.run_checks(m.stg, m.events, m.sessions, m.dim)
+    ensure_checkpoint_dir(spark)
+    return Q.run_checks(m.stg, m.events, m.sessions.checkpoint(), m.dim.checkpoint())
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

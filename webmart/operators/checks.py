@@ -62,6 +62,23 @@ def _null_counts(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
     ).select("model", "column_name", F.lit("not_null").alias("check_name"), "failures")
 
 
+def relationship_failures(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Number of child rows whose non-NULL key is absent from the parent.
+
+    Child keys are counted first (partial aggregation leaves one row per
+    distinct key), so only that small key table meets the parent.
+    """
+    keys = parent.select(F.col(field).alias(column)).distinct()
+    per_key = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return per_key.join(keys, column, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failures"))
+
+
+def _failure_row(df: DataFrame, model: str, column: str, check: str) -> DataFrame:
+    return df.select(
+        F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), "failures"
+    )
+
+
 def _count_check(df: DataFrame, model: str, column: str, check: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), "failures"
@@ -81,13 +98,12 @@ def mart_checks(events: DataFrame, sessions: DataFrame, dim: DataFrame) -> DataF
     """The nine mart checks."""
     key = "traffic_source_key"
     parts = [
-        _null_counts(events, "fct_events", ["event_key", "session_key"]).where(F.col("column_name") == "event_key"),
+        _null_counts(events, "fct_events", ["event_key", "session_key"]),
         _count_check(check_unique(events, "event_key"), "fct_events", "event_key", "unique"),
-        _null_counts(events, "fct_events", ["event_key", "session_key"]).where(F.col("column_name") == "session_key"),
-        _count_check(check_relationships(events, key, dim, key), "fct_events", key, "relationships"),
+        _failure_row(relationship_failures(events, key, dim, key), "fct_events", key, "relationships"),
         _null_counts(sessions, "fct_sessions", ["session_key"]),
         _count_check(check_unique(sessions, "session_key"), "fct_sessions", "session_key", "unique"),
-        _count_check(check_relationships(sessions, key, dim, key), "fct_sessions", key, "relationships"),
+        _failure_row(relationship_failures(sessions, key, dim, key), "fct_sessions", key, "relationships"),
         _null_counts(dim, "dim_traffic_source", [key]),
         _count_check(check_unique(dim, key), "dim_traffic_source", key, "unique"),
     ]

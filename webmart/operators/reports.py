@@ -64,16 +64,31 @@ def daily_channel_report(sessions: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def campaign_report(fct_events: DataFrame, sessions: DataFrame, dim: DataFrame) -> DataFrame:
-    """Events, first-touch sessions, purchases and revenue per traffic triple."""
-    events = fct_events.groupBy("traffic_source_key").agg(F.count(F.lit(1)).alias("events"))
+def campaign_report(stg: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Events, first-touch sessions, purchases and revenue per traffic triple.
+
+    One aggregation of staging per normalized triple yields both the
+    dimension rows and the event counts (an event's own key hashes its
+    triple; triples sharing a key share its count), so staging is scanned
+    once for both; sessions are reduced per key before the join.
+    """
+    triples = stg.groupBy("source", "medium", "campaign").agg(F.count(F.lit(1)).alias("n"))
+    same_key = Window.partitionBy("traffic_source_key")
+    dim = triples.withColumn("traffic_source_key", C.traffic_source_key()).select(
+        "traffic_source_key",
+        "source",
+        "medium",
+        "campaign",
+        C.channel_group().alias("channel_group"),
+        F.sum("n").over(same_key).alias("events"),
+    )
     sess = sessions.groupBy("traffic_source_key").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("is_engaged").alias("engaged"),
         F.sum("purchases").alias("purchases"),
         F.sum("revenue").alias("revenue"),
     )
-    joined = dim.join(events, "traffic_source_key", "left").join(sess, "traffic_source_key", "left")
+    joined = dim.join(sess, "traffic_source_key", "left")
     has_sessions = F.col("sessions").isNotNull()
     return joined.select(
         "source",
