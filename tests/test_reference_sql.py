@@ -23,6 +23,7 @@ PAIRS = {
     "channel_report_without_bots": (jobs.channel_report_without_bots, reports.CHANNEL_REPORT_WITHOUT_BOTS_SQL),
     "daily_channel_report": (jobs.daily_channel_report, reports.DAILY_CHANNEL_REPORT_SQL),
     "campaign_report": (jobs.campaign_report, reports.CAMPAIGN_REPORT_SQL),
+    "channel_conversion_rates": (jobs.channel_conversion_rates, reports.CHANNEL_CONVERSION_RATES_SQL),
     "landing_page_report": (jobs.landing_page_report, reports.LANDING_PAGE_REPORT_SQL),
     "purchase_funnel": (jobs.purchase_funnel, reports.PURCHASE_FUNNEL_SQL),
     "device_country_report": (jobs.device_country_report, reports.DEVICE_COUNTRY_REPORT_SQL),

@@ -86,6 +86,11 @@ def daily_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.daily_channel_report(m.sessions, m.dim)
 
 
+def channel_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = marts(spark, data_dir)
+    return R.channel_conversion_rates(m.sessions, m.dim)
+
+
 def campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
     m = marts(spark, data_dir)
     return R.campaign_report(m.stg, m.sessions)

@@ -64,6 +64,38 @@ def daily_channel_report(sessions: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def channel_conversion_rates(sessions: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per session date and first-touch channel: sessions, converting sessions,
+    conversion rate (4 places) and revenue per session (unrounded).
+
+    Sessions are reduced per (key, date) before the dimension join, as in
+    the channel report; rates are computed once per output row.
+    """
+    per_key = sessions.groupBy("traffic_source_key", "session_date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("purchases") > 0).alias("converting"),
+        F.sum("revenue").alias("revenue"),
+    )
+    per_channel = (
+        per_key.join(_dim_channels(dim), "traffic_source_key", "inner")
+        .groupBy("session_date", "channel_group")
+        .agg(
+            F.sum("sessions").cast("bigint").alias("sessions"),
+            F.sum("converting").cast("bigint").alias("converting_sessions"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+    return per_channel.select(
+        "session_date",
+        "channel_group",
+        "sessions",
+        "converting_sessions",
+        F.round(F.col("converting_sessions") / F.col("sessions"), 4).alias("conversion_rate"),
+        C.money("revenue").alias("revenue"),
+        (F.col("revenue") / F.col("sessions")).alias("revenue_per_session"),
+    )
+
+
 def campaign_report(stg: DataFrame, sessions: DataFrame) -> DataFrame:
     """Events, first-touch sessions, purchases and revenue per traffic triple.
 
@@ -330,6 +362,15 @@ CHANNEL_REPORT_WITHOUT_BOTS_SQL = (
   GROUP BY channel_group ORDER BY revenue DESC, channel_group"""
 )
 
+CHANNEL_CONVERSION_RATES_SQL = (
+    M.MARTS_CTE_SQL
+    + """
+SELECT session_date, channel_group, count(*) AS sessions, count(*) FILTER (WHERE purchases > 0) AS converting_sessions,
+       round(count(*) FILTER (WHERE purchases > 0) / count(*), 4) AS conversion_rate,
+       round(sum(revenue), 2) AS revenue, sum(revenue) / count(*) AS revenue_per_session
+FROM session_channels GROUP BY session_date, channel_group"""
+)
+
 DAILY_CHANNEL_REPORT_SQL = (
     M.MARTS_CTE_SQL
     + """
