@@ -51,12 +51,32 @@ def rows_of_duck(con, sql: str, places: int = 6) -> Counter:
     return Counter(tuple(_norm(v, places) for v in r) for r in con.execute(sql).fetchall())
 
 
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, repr(round(v, 1)) if isinstance(v, float) else repr(v)) for v in row)
+
+
+def _tolerant_equal(got: Counter, want: Counter, places: int) -> bool:
+    """Multisets equal when floats may differ in their last bits around a
+    rounding boundary (sums in a different order)."""
+    a = sorted(got.elements(), key=_sort_key)
+    b = sorted(want.elements(), key=_sort_key)
+    return len(a) == len(b) and all(_close(x, y, 1.5 * 10.0**-places) for x, y in zip(a, b))
+
+
 def assert_same(df, con, sql: str, places: int = 6) -> None:
     """Assert equal column names and equal rows as multisets."""
     cols = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
     assert df.columns == cols, (df.columns, cols)
     got, want = rows_of_spark(df, places), rows_of_duck(con, sql, places)
-    if got != want:
+    if got != want and not _tolerant_equal(got, want, places):
         extra = list((got - want).items())[:3]
         missing = list((want - got).items())[:5]
         raise AssertionError(
