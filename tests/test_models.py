@@ -165,3 +165,40 @@ def test_forecast_and_clusters_cover_every_channel_and_session(spark, tiny_dir):
     assert all(len([r for r in forecast if r["channel_group"] == c]) == 7 for c in channels)
     clusters = jobs.session_clusters(spark, tiny_dir)
     assert clusters.count() == m.sessions.count()
+
+
+def test_packed_payload_parses_back_to_staged_fields(spark, tiny_dir):
+    from webmart.operators import prepare as P
+
+    stg = jobs.marts(spark, tiny_dir).stg
+    packed = P.pack_event_params(stg).collect()
+    staged = stg.select(
+        "page_location", "page_title", "ga_session_id", "session_engaged", "event_name", "event_value"
+    ).collect()
+    import json
+
+    assert len(packed) == len(staged)
+    keys = {k for r in packed for k in json.loads(r["event_params"])}
+    assert keys <= {"page_location", "page_title", "ga_session_id", "session_engaged", "value", "currency"}
+    parsed = [json.loads(r["event_params"]) for r in packed]
+    assert all(v is not None for p in parsed for v in p.values())
+    assert all(("value" in p) == ("currency" in p) for p in parsed)
+    valued = sum(1 for r in staged if r["event_name"] == "purchase" and r["event_value"] is not None)
+    assert sum(1 for p in parsed if "value" in p) == valued
+
+
+def test_duration_quantiles_stay_within_rank_error(spark, small_dir):
+    con = oracle.duck(small_dir)
+    for r in jobs.approx_session_duration_quantiles(spark, small_dir).collect():
+        durations = sorted(
+            x[0]
+            for x in con.execute(
+                M.MARTS_CTE_SQL + " SELECT epoch(session_end_at) - epoch(session_start_at) FROM session_channels"
+                f" WHERE channel_group = '{r['channel_group']}' AND session_start_at IS NOT NULL AND session_end_at IS NOT NULL"
+            ).fetchall()
+        )
+        n = len(durations)
+        assert n == r["sessions"]
+        for q, value in zip([0.5, 0.9, 0.99], [r["p50"], r["p90"], r["p99"]]):
+            ranks = [i + 1 for i, x in enumerate(durations) if abs(x - value) < 1e-6]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1

@@ -141,3 +141,52 @@ def test_fingerprint_ignores_order_but_sees_repeats(spark, events):
     c = fingerprint(events.unionByName(events.limit(1)))
     assert a == b
     assert c[0] == a[0] + 1 and c[1] != a[1]
+
+
+def _clean_rows(spark, tiny_dir):
+    """Landed rows that pass every staging check, so the marts get built."""
+    from webmart import schema as S2
+
+    raw = read_raw_events(spark, tiny_dir)
+    ok = (
+        F.col("user_pseudo_id").isNotNull()
+        & F.col("ga_session_id").isNotNull()
+        & F.col("event_name").isin(*S2.ACCEPTED_EVENT_NAMES)
+    )
+    return raw.where(ok)
+
+
+def test_daily_run_is_safe_to_repeat_and_builds_checked_marts(spark, tiny_dir):
+    from webmart.plans import pipeline
+
+    clean = _clean_rows(spark, tiny_dir)
+    table, ws = _raw_table(spark, clean)
+    names = pipeline.MartNames.under(os.path.join(ws, "marts"), prefix=f"m{uuid.uuid4().hex[:6]}_")
+    delivery = clean.where(F.col("event_date") == F.lit(DAY)).limit(7)
+    first = pipeline.run_daily(spark, DAY, delivery, os.path.join(ws, "landing"), table, names).collect()
+    state = [fingerprint(spark.table(table)), spark.table(names.sessions).count(), spark.table(names.events).count()]
+    second = pipeline.run_daily(spark, DAY, delivery, os.path.join(ws, "landing"), table, names).collect()
+    assert first == second
+    assert first[0]["rows_loaded"] == 7 and first[0]["marts_built"]
+    assert [fingerprint(spark.table(table)), spark.table(names.sessions).count(), spark.table(names.events).count()] == state
+    assert spark.table(names.events).count() == spark.table(table).count()
+
+
+def test_failed_staging_checks_leave_marts_untouched(spark, tiny_dir):
+    from webmart.plans import pipeline
+
+    clean = _clean_rows(spark, tiny_dir)
+    table, ws = _raw_table(spark, clean)
+    names = pipeline.MartNames.under(os.path.join(ws, "marts"), prefix=f"m{uuid.uuid4().hex[:6]}_")
+    report = pipeline.build_marts(spark, table, names).collect()
+    assert len(report) == 13
+    assert all(r["failures"] == 0 for r in report if r["model"] == "stg_events")
+    before = spark.table(names.sessions).count()
+    # A made-up row without a user id fails the staging not-null check.
+    bad = spark.createDataFrame(
+        [(1, "page_view", None, 1, 0, None, None, None, None, None, None, None, "{}", DAY)], S.RAW_SCHEMA
+    )
+    raw_table.replace_days(spark, table, bad)
+    report = pipeline.build_marts(spark, table, names).collect()
+    assert len(report) == 4 and any(r["failures"] > 0 for r in report)
+    assert spark.table(names.sessions).count() == before

@@ -188,12 +188,16 @@ def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write clean rows to a raw table and bad rows to a quarantine table; return the latter."""
+    """Load clean rows into a raw table and bad rows, with their reason, into a
+    quarantine table; return the quarantine table."""
     ws = new_workspace(spark, "quarantine")
     clean, bad = QA.split_quarantine(read_raw_events(spark, data_dir))
-    landing.write_days(clean, os.path.join(ws, "raw_events"))
-    bad.write.mode("overwrite").parquet(os.path.join(ws, "quarantine"))
-    return spark.read.parquet(os.path.join(ws, "quarantine")).select(*S.RAW_COLUMNS, "reason")
+    table = f"raw.{unique_name('events')}"
+    raw_table.create_raw_table(spark, table, os.path.join(ws, "events"), os.path.join(ws, "raw.db"))
+    raw_table.replace_days(spark, table, clean)
+    quarantine = f"raw.{unique_name('quarantine')}"
+    bad.write.mode("overwrite").option("path", os.path.join(ws, "quarantine")).saveAsTable(quarantine)
+    return spark.table(quarantine).select(*S.RAW_COLUMNS, "reason")
 
 
 def payload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,11 +164,7 @@ def propensity_features(stg: DataFrame) -> DataFrame:
         (F.col("purchases") > 0).cast("double").alias("label"),
     )
     s = with_running_totals(
-        s,
-        ["user_pseudo_id"],
-        "start_us",
-        ["start_us", "ga_session_id"],
-        {"prior_sessions": F.lit(1), "prior_purchases": F.col("label")},
+        s, ["user_pseudo_id"], "start_us", {"prior_sessions": F.lit(1), "prior_purchases": F.col("label")}
     )
     name = F.col("first.name")
     channel = C.channel_group("first.source", "first.medium")

@@ -85,17 +85,17 @@ def with_running_totals(
     df: DataFrame,
     keys: list[str],
     ts_us: str,
-    order: list[str],
     sums: dict[str, Column],
     width_us: int = SESSION_BUCKET_US,
 ) -> DataFrame:
     """Add, for each name in ``sums``, the total of its expression over the
-    rows strictly before each row of its group in ``order`` (0 when none)."""
+    rows of the same group whose non-NULL ``ts_us`` is strictly earlier
+    (rows at the same instant are not counted; 0 when none)."""
     b = "_bucket"
     d = df.withColumn(b, _bucket(ts_us, width_us))
     for name, expr in sums.items():
         d = d.withColumn(f"_x_{name}", expr)
-    w_in = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    w_in = Window.partitionBy(*keys, b).orderBy(ts_us).rangeBetween(Window.unboundedPreceding, -1)
     for name in sums:
         d = d.withColumn(f"_in_{name}", F.coalesce(F.sum(f"_x_{name}").over(w_in), F.lit(0)))
     summary = d.groupBy(*keys, b).agg(*[F.sum(f"_x_{n}").alias(f"_t_{n}") for n in sums])
