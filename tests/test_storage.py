@@ -190,3 +190,37 @@ def test_failed_staging_checks_leave_marts_untouched(spark, tiny_dir):
     report = pipeline.build_marts(spark, table, names).collect()
     assert len(report) == 4 and any(r["failures"] > 0 for r in report)
     assert spark.table(names.sessions).count() == before
+
+
+def test_session_update_rewrites_only_touched_partitions(spark):
+    from webmart.operators import models as M
+    from webmart.operators import quality as QA
+    from webmart.plans import pipeline
+
+    d1, d2, d3 = dt.date(2025, 3, 1), dt.date(2025, 3, 2), dt.date(2025, 3, 3)
+
+    def ev(t, user, sid, day):
+        return (t * 1_000_000, "page_view", user, sid, 1, None, None, None, None, "s", "m", "c", "{}", day)
+
+    # Made-up rows: sessions a, b, c land on three dates; a re-export of d2
+    # drops b and moves c's first row to d2, leaving d3 without sessions.
+    landed = spark.createDataFrame(
+        [ev(100, "a", 1, d1), ev(90_000, "b", 2, d2), ev(180_000, "c", 3, d3)], S.RAW_SCHEMA
+    )
+    redelivery = spark.createDataFrame(
+        [(7, dt.datetime(2025, 3, 5), *ev(170_000, "c", 3, d2))], S.REDELIVERY_SCHEMA
+    )
+    ws = new_workspace(spark, "t-sessions")
+    table = f"raw.sessions_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS raw LOCATION '{os.path.join(ws, 'raw.db')}'")
+    location = os.path.join(ws, "fct_sessions")
+    pipeline.store_sessions(M.fct_sessions(M.stg_events(landed)), table, location)
+    untouched = sorted(os.listdir(os.path.join(location, f"session_date={d1}")))
+    merged = QA.apply_redeliveries(landed, redelivery)
+    touched = pipeline.update_stored_sessions(spark, table, merged, pipeline.affected_sessions(landed, redelivery))
+    assert touched == [d2, d3]
+    assert sorted(os.listdir(os.path.join(location, f"session_date={d1}"))) == untouched
+    got = sorted(tuple(r) for r in spark.table(table).select(*S.FCT_SESSIONS_COLUMNS).collect())
+    want = sorted(tuple(r) for r in M.fct_sessions(M.stg_events(merged)).collect())
+    assert got == want
+    assert {r["user_pseudo_id"] for r in spark.table(table).collect()} == {"a", "c"}

@@ -345,19 +345,18 @@ def run_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_session_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the session fact of the landed rows, merge re-exports, update affected sessions."""
+    """Store the session fact of the landed rows partitioned by session date,
+    merge the re-exports, and rewrite only the partitions of affected sessions."""
     ws = new_workspace(spark, "sessions")
+    ensure_checkpoint_dir(spark)
     landed = read_raw_events(spark, data_dir)
     redeliveries = read_redeliveries(spark, data_dir)
-    stored_path = os.path.join(ws, "fct_sessions_v1")
-    M.fct_sessions(M.stg_events(landed)).write.parquet(stored_path)
+    table = f"raw.{unique_name('fct_sessions')}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS raw LOCATION '{os.path.join(ws, 'raw.db')}'")
+    pipeline.store_sessions(M.fct_sessions(M.stg_events(landed)), table, os.path.join(ws, "fct_sessions"))
     merged = QA.apply_redeliveries(landed, redeliveries)
-    updated = pipeline.incremental_session_rebuild(
-        spark.read.parquet(stored_path), merged, pipeline.affected_sessions(landed, redeliveries)
-    )
-    out = os.path.join(ws, "fct_sessions_v2")
-    updated.write.parquet(out)
-    return spark.read.parquet(out)
+    pipeline.update_stored_sessions(spark, table, merged, pipeline.affected_sessions(landed, redeliveries))
+    return spark.table(table).select(*S.FCT_SESSIONS_COLUMNS)
 
 
 

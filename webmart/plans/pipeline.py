@@ -123,6 +123,54 @@ def incremental_session_rebuild(stored: DataFrame, merged_raw: DataFrame, affect
     return keep.unionByName(rebuilt)
 
 
+def store_sessions(sessions: DataFrame, table: str, location: str) -> None:
+    """Store the session fact as a table partitioned by session_date."""
+    sessions.write.mode("overwrite").format("parquet").partitionBy("session_date").option("path", location).saveAsTable(
+        table
+    )
+
+
+def update_stored_sessions(spark: SparkSession, table: str, merged_raw: DataFrame, affected: DataFrame) -> list[dt.date]:
+    """Rewrite only the session_date partitions that hold an affected session
+    before or after the merge; return those dates.
+
+    The new content of those partitions (kept sessions plus rebuilt ones)
+    is checkpointed first, so the overwrite never reads the files it
+    replaces. Partitions that still hold rows are replaced by a dynamic
+    overwrite; a partition left without sessions is overwritten with no
+    rows. Every other partition keeps its files.
+    """
+    stored = spark.table(table)
+    hit = stored.join(affected, _null_safe_keys(stored, affected), "left_semi")
+    rows = merged_raw.join(affected, _null_safe_keys(merged_raw, affected), "left_semi")
+    rebuilt = M.fct_sessions(M.stg_events(rows))
+    touched = sorted(
+        r["session_date"]
+        for r in hit.select("session_date").unionByName(rebuilt.select("session_date")).distinct().collect()
+        if r["session_date"] is not None
+    )
+    if not touched:
+        return []
+    in_touched = stored.where(F.col("session_date").isin(touched))
+    kept = in_touched.join(affected, _null_safe_keys(in_touched, affected), "left_anti")
+    fresh = kept.unionByName(rebuilt.where(F.col("session_date").isin(touched))).checkpoint()
+    filled = {r["session_date"] for r in fresh.select("session_date").distinct().collect()}
+    location = raw_table.table_location(spark, table)
+    if filled:
+        (
+            fresh.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("session_date")
+            .parquet(location)
+        )
+    columns = [f for f in stored.schema.fields if f.name != "session_date"]
+    no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in columns)
+    for day in sorted(set(touched) - filled):
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (session_date = DATE '{day.isoformat()}') SELECT {no_rows} LIMIT 0")
+    spark.catalog.refreshTable(table)
+    return touched
+
+
 # Reference SQL (DuckDB) for the pipelines, over ``landed_events`` and
 # ``event_redeliveries`` views.
 LATEST_DELIVERY_PRELUDE_SQL = """latest AS (
