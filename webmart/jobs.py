@@ -395,7 +395,14 @@ def page_rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed_events table of ``data_dir`` read as a file stream."""
+    """The landed_events table of ``data_dir`` read as a file stream.
+
+    A table stored as a folder of part files is streamed from that folder;
+    a table stored as one file is picked out of ``data_dir`` by name.
+    """
+    folder = os.path.join(data_dir, "landed_events.parquet")
+    if os.path.isdir(folder):
+        return ST.event_stream(spark, folder)
     return ST.event_stream(spark, data_dir, file_glob="landed_events.parquet")
 
 
