@@ -118,5 +118,10 @@ def money(c: str | Column) -> Column:
     return F.round(col(c), 2)
 
 
+def on_event_date(day) -> Column:
+    """Equality filter on the load label; on a partitioned table it prunes to one folder."""
+    return F.col("event_date") == F.lit(day).cast("date")
+
+
 def is_purchase(name: str | Column = "event_name") -> Column:
     return col(name) == F.lit("purchase")

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webmart.functions import columns as C
 from webmart.operators import checks as Q
 from webmart.operators import models as M
 from webmart.operators import quality
@@ -44,15 +45,11 @@ def publish_staging(spark: SparkSession, raw_table_name: str, view: str) -> Data
 
     Re-registered on every build, so the view follows each reload.
     """
-    stg = M.stg_events(spark.table(raw_table_name))
+    stg = M.stg_events(raw_table.scan_table(spark, raw_table_name))
     stg.createOrReplaceTempView(view)
     return spark.table(view)
 
 
-def _write_table(df: DataFrame, name: str, path: str) -> None:
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
-
-
 def build_marts(spark: SparkSession, raw_table_name: str, names: MartNames) -> DataFrame:
     """Publish staging, check it, and only if it passes rebuild and check the marts.
 
@@ -64,9 +61,9 @@ def build_marts(spark: SparkSession, raw_table_name: str, names: MartNames) -> D
     rows = [tuple(r) for r in staging]
     if any(r["failures"] > 0 for r in staging):
         return spark.createDataFrame(rows, REPORT_SCHEMA)
-    _write_table(M.fct_events(stg), names.events, os.path.join(names.location, "fct_events"))
-    _write_table(M.fct_sessions(stg), names.sessions, os.path.join(names.location, "fct_sessions"))
-    _write_table(M.dim_traffic_source(stg), names.dim, os.path.join(names.location, "dim_traffic_source"))
+    raw_table.materialize_table(M.fct_events(stg), names.events, os.path.join(names.location, "fct_events"))
+    raw_table.materialize_table(M.fct_sessions(stg), names.sessions, os.path.join(names.location, "fct_sessions"))
+    raw_table.materialize_table(M.dim_traffic_source(stg), names.dim, os.path.join(names.location, "dim_traffic_source"))
     marts = Q.mart_checks(spark.table(names.events), spark.table(names.sessions), spark.table(names.dim)).collect()
     rows += [tuple(r) for r in marts]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
@@ -87,7 +84,7 @@ def run_daily(
     restart after a stop at any point ends in the same state as one clean run.
     """
     d = landing.parse_day(day)
-    day_rows = delivery.where(F.col("event_date") == F.lit(d))
+    day_rows = delivery.where(C.on_event_date(d))
     landing.land_event_days(day_rows, landing_root)
     loaded = raw_table.load_raw_day(spark, raw_table_name, landing_root, d).collect()[0]["rows_loaded"]
     report = build_marts(spark, raw_table_name, names).collect()

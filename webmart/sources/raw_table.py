@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmart import schema as S
+from webmart.functions import columns as C
 from webmart.sources import landing
 
 
@@ -39,6 +40,16 @@ def create_raw_table(spark: SparkSession, table: str, location: str, schema_loca
     return spark.table(table)
 
 
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read a raw table or a stored model by its catalog name."""
+    return spark.table(name)
+
+
+def materialize_table(df: DataFrame, name: str, path: str) -> None:
+    """Store a model as a table at ``path``, rebuilt in full on every call."""
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
     return rows[0]["data_type"]
@@ -58,7 +69,7 @@ def replace_days(spark: SparkSession, table: str, rows: DataFrame) -> None:
 def day_counts(spark: SparkSession, table: str, days: list[dt.date]) -> DataFrame:
     """Rows per date in the table, for the given dates (0 when absent)."""
     wanted = spark.createDataFrame([(d,) for d in days], "event_date date")
-    counts = spark.table(table).where(F.col("event_date").isin(days)).groupBy("event_date").count()
+    counts = scan_table(spark, table).where(F.col("event_date").isin(days)).groupBy("event_date").count()
     return wanted.join(counts, "event_date", "left").select(
         "event_date", F.coalesce("count", F.lit(0)).cast("bigint").alias("rows_loaded")
     )
@@ -75,7 +86,7 @@ def load_raw_day(spark: SparkSession, table: str, landing_root: str, day: str |
     rows = landing.scan_landing_day(spark, landing_root, d)
     if rows.isEmpty():
         raise ValueError(f"landing for {d} is empty; raw table left unchanged")
-    replace_days(spark, table, rows.where(F.col("event_date") == F.lit(d)))
+    replace_days(spark, table, rows.where(C.on_event_date(d)))
     return day_counts(spark, table, [d])
 
 
