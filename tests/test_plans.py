@@ -17,7 +17,7 @@ def plan(df) -> str:
 
 
 def test_session_fact_shuffles_once(spark, tiny_dir):
-    text = plan(jobs.fct_sessions(spark, tiny_dir))
+    text = plan(M.fct_sessions(M.stg_events(read_raw_events(spark, tiny_dir))))
     assert text.count("Exchange hashpartitioning") == 1
 
 

@@ -53,19 +53,29 @@ def marts(spark: SparkSession, data_dir: str) -> Marts:
 
 
 def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts(spark, data_dir).stg
+    """Staging, published as a temporary view over the raw rows."""
+    view = unique_name("stg_events")
+    marts(spark, data_dir).stg.createOrReplaceTempView(view)
+    return spark.table(view)
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a model as a table, rebuilt in full, and read it back."""
+    table = unique_name(name)
+    raw_table.materialize_table(df, table, os.path.join(new_workspace(spark, name), name))
+    return spark.table(table)
 
 
 def dim_traffic_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts(spark, data_dir).dim
+    return _stored(spark, marts(spark, data_dir).dim, "dim_traffic_source")
 
 
 def fct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts(spark, data_dir).events
+    return _stored(spark, marts(spark, data_dir).events, "fct_events")
 
 
 def fct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts(spark, data_dir).sessions
+    return _stored(spark, marts(spark, data_dir).sessions, "fct_sessions")
 
 
 # --- reports ----------------------------------------------------------------
