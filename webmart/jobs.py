@@ -67,14 +67,17 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def dim_traffic_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic-source dimension, written as a table and read back."""
     return _stored(spark, marts(spark, data_dir).dim, "dim_traffic_source")
 
 
 def fct_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event fact, written as a table and read back."""
     return _stored(spark, marts(spark, data_dir).events, "fct_events")
 
 
 def fct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session fact, written as a table and read back."""
     return _stored(spark, marts(spark, data_dir).sessions, "fct_sessions")
 
 
@@ -82,74 +85,90 @@ def fct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, engaged sessions and revenue by first-touch channel, largest revenue first."""
     m = marts(spark, data_dir)
     return R.channel_report(m.sessions, m.dim)
 
 
 def channel_report_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel report without the sessions of users reviewed as bots."""
     m = marts(spark, data_dir)
     return R.channel_report_without_bots(m.sessions, m.dim, read_table(spark, data_dir, "bot_labels"))
 
 
 def daily_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel report per session date, for daily dashboards."""
     m = marts(spark, data_dir)
     return R.daily_channel_report(m.sessions, m.dim)
 
 
 def channel_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, conversion rate and revenue per session by date and channel."""
     m = marts(spark, data_dir)
     return R.channel_conversion_rates(m.sessions, m.dim)
 
 
 def campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, first-touch sessions, purchases and revenue for every traffic triple."""
     m = marts(spark, data_dir)
     return R.campaign_report(m.stg, m.sessions)
 
 
 def landing_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, engagement, converting sessions and revenue by landing page."""
     return R.landing_page_report(marts(spark, data_dir).sessions)
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per channel reaching page view, add to cart, checkout and purchase."""
     m = marts(spark, data_dir)
     return R.purchase_funnel(m.stg, m.dim)
 
 
 def device_country_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, users, sessions, purchases and revenue by device category and country."""
     return R.device_country_report(marts(spark, data_dir).stg)
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users, sessions and events per load date."""
     return R.daily_active_users(read_raw_events(spark, data_dir))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per first-session date and how many return on each later day."""
     return R.retention_cohorts(marts(spark, data_dir).sessions)
 
 
 def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and revenue per channel and session length."""
     m = marts(spark, data_dir)
     return R.session_length_distribution(m.sessions, m.dim)
 
 
 def revenue_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue by UTC hour of day."""
     return R.revenue_by_hour(marts(spark, data_dir).stg)
 
 
 def top_pages_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most viewed pages of each channel."""
     m = marts(spark, data_dir)
     return R.top_pages_by_channel(m.events, m.dim)
 
 
 def top_users_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty users with most events, which exposes crawlers."""
     return R.top_users_by_events(read_raw_events(spark, data_dir))
 
 
 def new_vs_returning_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's sessions and revenue split into first and returning sessions."""
     return R.new_vs_returning_sessions(marts(spark, data_dir).sessions)
 
 
 def attribution_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's own channel against its session's first-touch channel."""
     return R.attribution_disagreement(marts(spark, data_dir).stg)
 
 
@@ -169,14 +188,17 @@ def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows failing the not-null checks on user, session id and event name."""
     return Q.check_not_null(marts(spark, data_dir).stg, Q.NOT_NULL_COLUMNS, Q.STG_FAILURE_COLUMNS)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event keys found on more than one event-fact row, with their counts."""
     return Q.check_unique(marts(spark, data_dir).events, "event_key")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging event names outside the accepted list, with their counts."""
     return Q.check_accepted_values(marts(spark, data_dir).stg, "event_name", S.ACCEPTED_EVENT_NAMES)
 
 
@@ -191,6 +213,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and order-free content digest of the landed rows."""
     return Q.table_fingerprint(read_raw_events(spark, data_dir))
 
 
@@ -211,26 +234,32 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload and purchase-value quality counts per load date."""
     return QA.payload_quality_report(read_raw_events(spark, data_dir))
 
 
 def repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows delivered more than once, with their number of copies."""
     return QA.repeated_rows(read_raw_events(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per load date and days between load date and event date."""
     return QA.late_arrival_report(read_raw_events(spark, data_dir))
 
 
 def cross_date_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions whose rows were landed under more than one date."""
     return QA.cross_date_sessions(read_raw_events(spark, data_dir))
 
 
 def session_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions with a pause of more than 30 minutes between consecutive events."""
     return QA.session_gap_audit(read_raw_events(spark, data_dir))
 
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each re-exported day differs from what was landed for it."""
     return QA.redelivery_diff(read_raw_events(spark, data_dir), read_redeliveries(spark, data_dir))
 
 
@@ -238,34 +267,42 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON payload of every raw row as typed columns, malformed payloads tolerated."""
     return P.extract_event_params(read_raw_events(spark, data_dir))
 
 
 def normalize_traffic_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw traffic triple with its normalized triple and row count."""
     return P.normalize_traffic_source(read_raw_events(spark, data_dir))
 
 
 def pack_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged event's JSON payload rebuilt from its typed fields."""
     return P.pack_event_params(marts(spark, data_dir).stg)
 
 
 def to_event_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event timestamps as UTC instants and back, independent of the session time zone."""
     return P.to_event_timestamp(read_raw_events(spark, data_dir))
 
 
 def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location and title of every page path, under the site origin."""
     return P.page_fields(P.paths_of_locations(marts(spark, data_dir).stg), SITE_ORIGIN)
 
 
 def assign_traffic_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reproducible traffic triple per session, in the proportions of the mix."""
     return P.assign_traffic_source(read_raw_events(spark, data_dir), read_table(spark, data_dir, "traffic_mix"))
 
 
 def flag_engaged_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement derived from each session's row count, and rows whose flag disagrees."""
     return P.flag_engaged_sessions(read_raw_events(spark, data_dir))
 
 
 def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per load date."""
     return P.partition_row_counts(read_raw_events(spark, data_dir))
 
 
@@ -280,12 +317,14 @@ def land_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all raw events, then read the whole landing folder with the declared schema."""
     root = os.path.join(new_workspace(spark, "landing"), "events")
     landing.land_event_days(read_raw_events(spark, data_dir), root)
     return landing.scan_landing(spark, root)
 
 
 def scan_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all raw events, then read back the reload day only."""
     root = os.path.join(new_workspace(spark, "landing"), "events")
     landing.land_event_days(read_raw_events(spark, data_dir), root)
     return landing.scan_landing_day(spark, root, RELOAD_DAY)
@@ -343,12 +382,14 @@ def export_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build staging and the marts from a raw table and run the gated checks."""
     table, ws = _raw_table_with_landed(spark, data_dir)
     names = pipeline.MartNames.under(os.path.join(ws, "marts"), prefix=unique_name("m") + "_")
     return pipeline.build_marts(spark, table, names)
 
 
 def run_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the reload day's latest re-export, reload it, rebuild and check the marts."""
     table, ws = _raw_table_with_landed(spark, data_dir)
     names = pipeline.MartNames.under(os.path.join(ws, "marts"), prefix=unique_name("m") + "_")
     return pipeline.run_daily(spark, RELOAD_DAY, _deliveries(spark, data_dir), os.path.join(ws, "landing"), table, names)
@@ -374,30 +415,36 @@ def incremental_session_rebuild(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions credited to the user's latest non-direct channel."""
     m = marts(spark, data_dir)
     return A.last_touch_attribution(m.sessions, m.dim)
 
 
 def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions split equally over the user's sessions in the 30 days before."""
     m = marts(spark, data_dir)
     return A.linear_attribution(m.sessions, m.dim)
 
 
 def user_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ordered channel path with conversion and revenue."""
     m = marts(spark, data_dir)
     return A.user_journeys(m.sessions, m.dim)
 
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions attributed to channels by Markov-chain removal effects."""
     m = marts(spark, data_dir)
     return A.markov_channel_attribution(spark, m.sessions, m.dim)
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of moves from one viewed page to the next within sessions."""
     return G.page_transitions(marts(spark, data_dir).stg)
 
 
 def page_rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of pages in the navigation graph of page transitions."""
     return G.page_rank(spark, G.page_transitions(marts(spark, data_dir).stg))
 
 
@@ -417,14 +464,17 @@ def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_land_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed events streamed into a date-partitioned landing folder, exactly once."""
     return ST.run_land(spark, _event_stream(spark, data_dir), new_workspace(spark, "stream-land"))
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event stream with repeated deliveries of a row dropped."""
     return ST.run_dedup(spark, _event_stream(spark, data_dir), new_workspace(spark, "stream-dedup"))
 
 
 def stream_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running event and purchase counts per load date and channel."""
     events = _event_stream(spark, data_dir)
     latest = ST.run_update_log(
         spark, ST.channel_counts(events), new_workspace(spark, "stream-channels"),
@@ -434,6 +484,7 @@ def stream_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-session aggregates maintained incrementally from the event stream."""
     events = _event_stream(spark, data_dir)
     latest = ST.run_update_log(
         spark, ST.session_rollup(events), new_workspace(spark, "stream-sessions"),
@@ -443,6 +494,7 @@ def stream_session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue in hourly event-time windows from the event stream."""
     events = _event_stream(spark, data_dir)
     latest = ST.run_update_log(
         spark, ST.hourly_revenue(events), new_workspace(spark, "stream-hourly"),
@@ -452,6 +504,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_check_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running check-failure counts per load date from the event stream."""
     events = _event_stream(spark, data_dir)
     latest = ST.run_update_log(
         spark, ST.check_alerts(events), new_workspace(spark, "stream-alerts"),
@@ -461,6 +514,7 @@ def stream_check_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users sending more than 100 events within a ten-minute window."""
     events = _event_stream(spark, data_dir)
     latest = ST.run_update_log(
         spark, ST.burst_counts(events), new_workspace(spark, "stream-bursts"),
@@ -473,28 +527,34 @@ def stream_burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_users_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per channel of each event's own source (within 5%)."""
     return X.approx_users_by_channel(marts(spark, data_dir).stg)
 
 
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per load date (within 5%)."""
     return X.approx_daily_users(read_raw_events(spark, data_dir))
 
 
 def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile session duration per channel."""
     m = marts(spark, data_dir)
     return X.approx_session_duration_quantiles(m.sessions, m.dim)
 
 
 def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most viewed pages and their estimated views, in one pass."""
     return X.approx_top_pages(marts(spark, data_dir).stg)
 
 
 def sampled_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible ten-percent sample of sessions, stratified by channel in expectation."""
     m = marts(spark, data_dir)
     return X.sampled_sessions(m.sessions, m.dim)
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose event volume per channel departs strongly from its usual level."""
     return X.volume_anomalies(marts(spark, data_dir).stg)
 
 
@@ -502,17 +562,21 @@ def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bot_user_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bot score for every user, learned from reviewed labels."""
     return L.bot_user_classifier(read_raw_events(spark, data_dir), read_table(spark, data_dir, "bot_labels"))
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability, at session start, that the session ends with a purchase."""
     return L.purchase_propensity(marts(spark, data_dir).stg)
 
 
 def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behavioural segments of sessions by k-means."""
     return L.session_clusters(marts(spark, data_dir).sessions)
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next seven days of revenue per channel."""
     m = marts(spark, data_dir)
     return L.daily_revenue_forecast(m.sessions, m.dim)

@@ -6,7 +6,7 @@ schema. Aggregations keep their running state in Spark's state store
 ``foreachBatch`` sink writes them under ``batch_id=<n>``, replacing that
 batch's folder on a replay, so a restart after a failure never double
 counts. The current result is the latest row per key across batch folders.
-No watermark is set: the contracts keep every row, however late, so state
+No watermark is set: every row counts, however late it arrives, so state
 is bounded by the number of keys (dates, channels, hours, sessions).
 """
 
