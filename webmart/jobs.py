@@ -346,6 +346,7 @@ def _raw_table_with_landed(spark: SparkSession, data_dir: str) -> tuple[str, str
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each re-exported date's latest delivery."""
     return QA.latest_delivery_rows(read_redeliveries(spark, data_dir))
 
 
@@ -373,6 +374,7 @@ def apply_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump the landed rows as CSV with a header and read the dump back."""
     path = os.path.join(new_workspace(spark, "csv"), "events")
     csv_dump.export_events_csv(read_raw_events(spark, data_dir), path)
     return csv_dump.read_events_csv(spark, path)
