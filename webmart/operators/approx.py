@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from webmart.functions import columns as C
 from webmart.operators import models as M
+from webmart.session import ensure_checkpoint_dir
 
 # Relative standard deviation of the distinct-count sketch (estimates are
 # required within 5%, i.e. five standard deviations).
@@ -95,7 +96,8 @@ def approx_top_pages(stg: DataFrame, counters: int = HEAVY_HITTER_COUNTERS, shar
     views = stg.where((F.col("event_name") == F.lit("page_view")) & F.col("page_location").isNotNull())
     summaries = views.select("page_location").mapInPandas(_misra_gries(counters), SUMMARY_SCHEMA)
     totals = summaries.groupBy("page_location").agg(F.sum("counter").alias("counter"), F.sum("seen").alias("seen"))
-    totals = totals.checkpoint() if totals.sparkSession.sparkContext.getCheckpointDir() else totals.cache()
+    ensure_checkpoint_dir(totals.sparkSession)
+    totals = totals.checkpoint()
     n = totals.where(F.col("page_location").isNull()).agg(F.sum("seen")).collect()[0][0] or 0
     return totals.where(F.col("page_location").isNotNull() & (F.col("counter") >= F.lit(share * n))).select(
         "page_location", F.col("counter").cast("double").alias("views_estimate")

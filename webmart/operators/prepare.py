@@ -112,24 +112,23 @@ def paths_of_locations(stg: DataFrame) -> DataFrame:
     return stg.where(loc.contains("://")).select(path.alias("path")).distinct()
 
 
-def _mix_intervals(mix: DataFrame) -> DataFrame:
-    """Traffic mix rows ordered by triple, as [lo, hi) intervals of [0, 1).
+def _intervals(choices: DataFrame, labels: list[str], weight: str) -> DataFrame:
+    """Choices ordered by their labels, as [lo, hi) intervals of running weight.
 
-    The last row's interval is open above, so it also takes draws that no
+    The last choice's interval is open above, so it also takes draws that no
     running sum exceeds.
     """
-    order = ["source", "medium", "campaign"]
-    running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_hi = mix.select(*order, F.sum("weight").over(running).alias("hi"))
-    ordered = Window.orderBy(*order)
+    running = Window.orderBy(*labels).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_hi = choices.select(*labels, F.sum(weight).over(running).alias("hi"))
+    ordered = Window.orderBy(*labels)
     with_lo = with_hi.select(
-        *order,
+        *labels,
         "hi",
         F.lag("hi", 1).over(ordered).alias("lo"),
         F.lead("hi", 1).over(ordered).isNull().alias("is_last"),
     )
     return with_lo.select(
-        *order,
+        *labels,
         F.coalesce("lo", F.lit(float("-inf"))).alias("lo"),
         F.when(F.col("is_last"), F.lit(float("inf"))).otherwise(F.col("hi")).alias("hi"),
     )
@@ -141,25 +140,33 @@ def draw(key: str, seed: str = ASSIGN_SEED) -> "F.Column":
     return h / F.lit(float(2**32))
 
 
-def assign_traffic_source(raw: DataFrame, mix: DataFrame, seed: str = ASSIGN_SEED) -> DataFrame:
-    """Give every session one triple of the weighted mix, reproducibly.
+def assign_weighted(
+    df: DataFrame, key: str, choices: DataFrame, labels: list[str], weight: str = "weight", seed: str = ASSIGN_SEED
+) -> DataFrame:
+    """Give every row of ``df`` one choice, reproducibly and in the weights' proportions.
 
-    Each session's draw is matched to the mix interval containing it; the
-    mix is a short configuration list (its size is checked) and is
-    broadcast, so sessions are never shuffled for the match.
+    Each row draws u from the MD5 of ``seed:key`` and takes the first
+    choice (ordered by ``labels``) whose running weight exceeds u, or the
+    last choice. The choices are a short configuration list (their number
+    is checked) and are broadcast, so ``df`` is never shuffled for the match.
     """
-    n = mix.count()
+    n = choices.count()
     if n == 0 or n > MAX_MIX_ROWS:
-        raise ValueError(f"traffic mix must hold 1..{MAX_MIX_ROWS} rows, got {n}")
+        raise ValueError(f"choices must hold 1..{MAX_MIX_ROWS} rows, got {n}")
+    drawn = df.withColumn("_u", draw(key, seed))
+    intervals = F.broadcast(_intervals(choices, labels, weight))
+    hit = (drawn["_u"] >= intervals["lo"]) & (drawn["_u"] < intervals["hi"])
+    return drawn.join(intervals, hit, "inner").select(*df.columns, *labels)
+
+
+def assign_traffic_source(raw: DataFrame, mix: DataFrame, seed: str = ASSIGN_SEED) -> DataFrame:
+    """Give every session one triple of the weighted traffic mix, reproducibly."""
     sessions = (
         raw.where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())
         .select(C.session_key().alias("session_key"))
         .distinct()
-        .withColumn("u", draw("session_key", seed))
     )
-    intervals = F.broadcast(_mix_intervals(mix))
-    hit = (sessions["u"] >= intervals["lo"]) & (sessions["u"] < intervals["hi"])
-    return sessions.join(intervals, hit, "inner").select("session_key", "source", "medium", "campaign")
+    return assign_weighted(sessions, "session_key", mix, ["source", "medium", "campaign"], "weight", seed)
 
 
 def flag_engaged_sessions(raw: DataFrame, min_rows: int = 3) -> DataFrame:
