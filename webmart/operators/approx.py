@@ -152,8 +152,11 @@ VOLUME_ANOMALIES_SQL = (
 , per_day AS (
   SELECT e.event_date, d.channel_group, count(*) AS events
   FROM fct_events e JOIN dim_traffic_source d USING (traffic_source_key) GROUP BY 1, 2),
-days AS (SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS event_date FROM landed_events),
-grid AS (SELECT days.event_date, c.channel_group FROM days CROSS JOIN (SELECT DISTINCT channel_group FROM per_day) c),
+grid AS (
+  SELECT channel_group,
+         CAST(unnest(generate_series((SELECT min(event_date) FROM landed_events),
+                                     (SELECT max(event_date) FROM landed_events), INTERVAL 1 DAY)) AS DATE) AS event_date
+  FROM (SELECT DISTINCT channel_group FROM per_day)),
 filled AS (
   SELECT g.event_date, g.channel_group, coalesce(p.events, 0) AS events
   FROM grid g LEFT JOIN per_day p USING (event_date, channel_group)),
