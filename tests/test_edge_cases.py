@@ -150,3 +150,18 @@ def test_sessions_survive_repartitioning(spark, partitions):
     stg = M.stg_events(raw)
     total = M.fct_sessions(stg).agg(F.sum("event_count")).collect()[0][0]
     assert total == len(BASE_ROWS)
+
+
+def test_counts_add_up_on_the_landed_table(spark, small_dir):
+    from webmart import jobs
+
+    m = jobs.marts(spark, small_dir)
+    staged = m.stg.count()
+    sessions = m.sessions
+    assert sessions.agg(F.sum("event_count")).collect()[0][0] == staged
+    keyed = sessions.where(F.col("traffic_source_key").isNotNull()).count()
+    assert R.channel_report(sessions, m.dim).agg(F.sum("sessions")).collect()[0][0] == keyed
+    daily = R.daily_channel_report(sessions, m.dim).agg(F.sum("sessions")).collect()[0][0]
+    assert daily == keyed
+    disagreement = R.attribution_disagreement(m.stg).agg(F.sum("events")).collect()[0][0]
+    assert disagreement == m.events.where(F.col("session_key").isNotNull()).count()
