@@ -224,3 +224,19 @@ def test_session_update_rewrites_only_touched_partitions(spark):
     want = sorted(tuple(r) for r in M.fct_sessions(M.stg_events(merged)).collect())
     assert got == want
     assert {r["user_pseudo_id"] for r in spark.table(table).collect()} == {"a", "c"}
+
+
+def test_backfill_runs_several_days_in_one_pass(spark, tiny_dir):
+    from webmart.plans import pipeline
+
+    clean = _clean_rows(spark, tiny_dir)
+    table, ws = _raw_table(spark, clean)
+    names = pipeline.MartNames.under(os.path.join(ws, "marts"), prefix=f"m{uuid.uuid4().hex[:6]}_")
+    days = [dt.date(2025, 3, 4), DAY]
+    delivery = clean.where(F.col("event_date").isin(days)).limit(9)
+    first = sorted(tuple(r) for r in pipeline.run_backfill(spark, days, delivery, os.path.join(ws, "landing"), table, names).collect())
+    again = sorted(tuple(r) for r in pipeline.run_backfill(spark, days, delivery, os.path.join(ws, "landing"), table, names).collect())
+    assert first == again
+    assert sum(r[1] for r in first) == 9 and all(r[3] for r in first)
+    with pytest.raises(ValueError):
+        pipeline.run_backfill(spark, [dt.date(2030, 1, 1)], delivery, os.path.join(ws, "landing"), table, names)

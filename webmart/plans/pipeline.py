@@ -95,6 +95,41 @@ def run_daily(
     )
 
 
+def run_backfill(
+    spark: SparkSession,
+    days: list[str | dt.date],
+    delivery: DataFrame,
+    landing_root: str,
+    raw_table_name: str,
+    names: MartNames,
+) -> DataFrame:
+    """The daily run over several dates: one landing write, one raw-table
+    write and one rebuild of the marts for all of them.
+
+    Fails before writing when a requested date has no rows to land.
+    Returns one row per date: event_date, rows_loaded, checks_failed,
+    marts_built.
+    """
+    wanted = sorted({landing.parse_day(d) for d in days})
+    rows = delivery.where(F.col("event_date").isin(wanted))
+    present = {r["event_date"] for r in rows.select("event_date").distinct().collect()}
+    missing = [d for d in wanted if d not in present]
+    if missing:
+        raise ValueError(f"no rows to land for {', '.join(d.isoformat() for d in missing)}")
+    landing.land_event_days(rows, landing_root)
+    landed = landing.scan_landing(spark, landing_root).where(F.col("event_date").isin(wanted))
+    loaded = raw_table.backfill_raw_days(spark, raw_table_name, landed)
+    report = build_marts(spark, raw_table_name, names).collect()
+    failed = sum(1 for r in report if r["failures"] > 0)
+    built = not any(r["failures"] > 0 for r in report if r["model"] == "stg_events")
+    return loaded.select(
+        "event_date",
+        "rows_loaded",
+        F.lit(failed).cast("bigint").alias("checks_failed"),
+        F.lit(built).alias("marts_built"),
+    )
+
+
 def _null_safe_keys(left: DataFrame, right: DataFrame) -> list:
     return [left[c].eqNullSafe(right[c]) for c in ("user_pseudo_id", "ga_session_id")]
 
