@@ -233,7 +233,9 @@ def test_backfill_runs_several_days_in_one_pass(spark, tiny_dir):
     table, ws = _raw_table(spark, clean)
     names = pipeline.MartNames.under(os.path.join(ws, "marts"), prefix=f"m{uuid.uuid4().hex[:6]}_")
     days = [dt.date(2025, 3, 4), DAY]
-    delivery = clean.where(F.col("event_date").isin(days)).limit(9)
+    delivery = clean.where(F.col("event_date") == F.lit(days[0])).limit(4).unionByName(
+        clean.where(F.col("event_date") == F.lit(days[1])).limit(5)
+    )
     first = sorted(tuple(r) for r in pipeline.run_backfill(spark, days, delivery, os.path.join(ws, "landing"), table, names).collect())
     again = sorted(tuple(r) for r in pipeline.run_backfill(spark, days, delivery, os.path.join(ws, "landing"), table, names).collect())
     assert first == again
