@@ -24,6 +24,8 @@ PAIRS = {
     "daily_channel_report": (jobs.daily_channel_report, reports.DAILY_CHANNEL_REPORT_SQL),
     "campaign_report": (jobs.campaign_report, reports.CAMPAIGN_REPORT_SQL),
     "channel_conversion_rates": (jobs.channel_conversion_rates, reports.CHANNEL_CONVERSION_RATES_SQL),
+    "acquisition_channel_value": (jobs.acquisition_channel_value, reports.ACQUISITION_CHANNEL_VALUE_SQL),
+    "session_start_heatmap": (jobs.session_start_heatmap, reports.SESSION_START_HEATMAP_SQL),
     "landing_page_report": (jobs.landing_page_report, reports.LANDING_PAGE_REPORT_SQL),
     "purchase_funnel": (jobs.purchase_funnel, reports.PURCHASE_FUNNEL_SQL),
     "device_country_report": (jobs.device_country_report, reports.DEVICE_COUNTRY_REPORT_SQL),

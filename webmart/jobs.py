@@ -108,6 +108,17 @@ def channel_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.channel_conversion_rates(m.sessions, m.dim)
 
 
+def acquisition_channel_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, buyers and lifetime revenue by the channel that first brought each user."""
+    m = marts(spark, data_dir)
+    return R.acquisition_channel_value(m.sessions, m.dim)
+
+
+def session_start_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, engaged and converting sessions by UTC weekday and hour of start."""
+    return R.session_start_heatmap(marts(spark, data_dir).sessions)
+
+
 def campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, first-touch sessions, purchases and revenue for every traffic triple."""
     m = marts(spark, data_dir)

@@ -96,6 +96,58 @@ def channel_conversion_rates(sessions: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def acquisition_channel_value(sessions: DataFrame, dim: DataFrame) -> DataFrame:
+    """Users, buyers and lifetime revenue by the channel of each user's first session.
+
+    One partial-aggregated pass per user finds the first session (start,
+    then session id, missing ids last) and sums the user's sessions and
+    revenue, so a user with very many sessions is collapsed map-side and no
+    per-user join or window is needed.
+    """
+    s = M.sessions_with_channel(sessions, dim).where(
+        F.col("user_pseudo_id").isNotNull() & F.col("session_start_at").isNotNull()
+    )
+    first = F.struct(
+        F.col("session_start_at").alias("t"),
+        F.col("ga_session_id").isNull().alias("no_sid"),
+        F.col("ga_session_id").alias("sid"),
+        F.col("channel_group").alias("channel_group"),
+    )
+    per_user = s.groupBy("user_pseudo_id").agg(
+        F.min(first)["channel_group"].alias("channel_group"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.max(F.col("purchases") > 0).alias("buyer"),
+        F.sum("revenue").alias("revenue"),
+    )
+    per_channel = per_user.groupBy("channel_group").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum("sessions").cast("bigint").alias("sessions"),
+        F.count_if("buyer").alias("buyers"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return per_channel.select(
+        "channel_group",
+        "users",
+        "sessions",
+        "buyers",
+        C.money("revenue").alias("revenue"),
+        (F.col("revenue") / F.col("users")).alias("revenue_per_user"),
+    )
+
+
+def session_start_heatmap(sessions: DataFrame) -> DataFrame:
+    """Sessions started per UTC weekday (1 = Sunday .. 7 = Saturday) and hour."""
+    s = sessions.where(F.col("session_start_at").isNotNull())
+    start_us = C.to_event_timestamp("session_start_at")
+    day = F.date_from_unix_date(F.floor(start_us / F.lit(86_400_000_000)).cast("int"))
+    hour = F.pmod(F.floor(start_us / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+    return s.groupBy(F.dayofweek(day).alias("weekday"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("is_engaged") == 1).alias("engaged_sessions"),
+        F.count_if(F.col("purchases") > 0).alias("converting_sessions"),
+    )
+
+
 def campaign_report(stg: DataFrame, sessions: DataFrame) -> DataFrame:
     """Events, first-touch sessions, purchases and revenue per traffic triple.
 
@@ -371,6 +423,30 @@ SELECT session_date, channel_group, count(*) AS sessions, count(*) FILTER (WHERE
 FROM session_channels GROUP BY session_date, channel_group"""
 )
 
+ACQUISITION_CHANNEL_VALUE_SQL = (
+    M.MARTS_CTE_SQL
+    + """
+, u AS (
+  SELECT user_pseudo_id,
+         arg_min(channel_group, (session_start_at, ga_session_id IS NULL, ga_session_id)) AS channel_group,
+         count(*) AS sessions, bool_or(purchases > 0) AS buyer, sum(revenue) AS revenue
+  FROM session_channels WHERE user_pseudo_id IS NOT NULL AND session_start_at IS NOT NULL
+  GROUP BY user_pseudo_id)
+SELECT channel_group, count(*) AS users, CAST(sum(sessions) AS BIGINT) AS sessions,
+       count(*) FILTER (WHERE buyer) AS buyers, round(sum(revenue), 2) AS revenue,
+       sum(revenue) / count(*) AS revenue_per_user
+FROM u GROUP BY channel_group"""
+)
+
+SESSION_START_HEATMAP_SQL = (
+    M.MARTS_CTE_SQL
+    + """
+SELECT CAST(dayofweek(session_start_at) + 1 AS INTEGER) AS weekday, CAST(hour(session_start_at) AS INTEGER) AS hour,
+       count(*) AS sessions, count(*) FILTER (WHERE is_engaged = 1) AS engaged_sessions,
+       count(*) FILTER (WHERE purchases > 0) AS converting_sessions
+FROM fct_sessions WHERE session_start_at IS NOT NULL GROUP BY 1, 2"""
+)
+
 DAILY_CHANNEL_REPORT_SQL = (
     M.MARTS_CTE_SQL
     + """
