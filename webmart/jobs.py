@@ -46,6 +46,7 @@ class Marts:
 
 
 def marts(spark: SparkSession, data_dir: str) -> Marts:
+    """Staging and the three marts over ``data_dir``'s landed_events."""
     return Marts(read_raw_events(spark, data_dir))
 
 
