@@ -127,7 +127,11 @@ def volume_anomalies(stg: DataFrame, z_limit: float = 3.0) -> DataFrame:
     per_day = stg.groupBy("event_date", C.channel_group().alias("channel_group")).agg(
         F.count(F.lit(1)).alias("events")
     )
-    bounds = stg.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).collect()[0]
+    # One row per (day, channel): read three times below, built once. Every
+    # row has a channel, so its dates span every load date.
+    ensure_checkpoint_dir(per_day.sparkSession)
+    per_day = per_day.checkpoint()
+    bounds = per_day.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).collect()[0]
     channels = per_day.select("channel_group").distinct()
     grid = channels.select(
         "channel_group", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("event_date")

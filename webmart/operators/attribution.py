@@ -46,6 +46,9 @@ def last_touch_attribution(sessions: DataFrame, dim: DataFrame) -> DataFrame:
         "revenue",
     )
     s = s.withColumn("non_direct", F.when(F.col("channel_group") != F.lit("direct"), F.col("channel_group")))
+    # The scan reads these sessions twice (rows and bucket summaries); build them once.
+    ensure_checkpoint_dir(s.sparkSession)
+    s = s.checkpoint()
     scanned = with_last_non_null(
         s, ["user_pseudo_id"], "start_us", ["start_us", "no_sid", "ga_session_id"], "non_direct", "last_non_direct"
     )
@@ -178,6 +181,8 @@ def journey_transitions(sessions: DataFrame, dim: DataFrame) -> tuple[DataFrame,
         "channel_group",
         (F.col("purchases") > 0).alias("converts"),
     )
+    ensure_checkpoint_dir(s.sparkSession)
+    s = s.checkpoint()
     order = F.struct("k_us", "no_sid", "ga_session_id")
     cut = s.groupBy("user_pseudo_id").agg(
         F.min(F.when(F.col("converts"), order)).alias("cutoff"), F.max(order).alias("last_key")

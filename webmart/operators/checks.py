@@ -21,11 +21,13 @@ STG_FAILURE_COLUMNS = ["event_date", "event_timestamp", "event_name", "user_pseu
 
 
 def check_not_null(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    """One row per (row, checked column) where that column is NULL."""
-    parts = [
-        df.where(F.col(c).isNull()).select(F.lit(c).alias("column_name"), *keep) for c in columns
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """One row per (row, checked column) where that column is NULL.
+
+    One scan: rows with any NULL checked column emit one row per NULL column.
+    """
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+    names = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+    return df.where(any_null).select(F.explode(names).alias("column_name"), *keep)
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:

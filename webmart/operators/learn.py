@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from webmart.functions import columns as C
 from webmart.operators import models as M
 from webmart.operators.ordered import with_running_totals
+from webmart.session import ensure_checkpoint_dir
 
 FOLDS = 5
 SEED = 42
@@ -107,7 +108,9 @@ def bot_user_classifier(raw: DataFrame, labels: DataFrame, folds: int = FOLDS) -
     is scored by a model trained on all labels. Classes are weighted to
     balance the few bots against the many humans.
     """
-    feats = user_features(raw)
+    # Six fits read the features; build them once in the shared folder.
+    ensure_checkpoint_dir(raw.sparkSession)
+    feats = user_features(raw).checkpoint()
     lab = labels.select("user_pseudo_id", F.col("is_bot").cast("double").alias("label"))
     labelled = feats.join(lab, "user_pseudo_id", "inner").withColumn(
         "fold", F.pmod(F.xxhash64("user_pseudo_id"), F.lit(folds))
@@ -263,6 +266,8 @@ def daily_revenue_forecast(sessions: DataFrame, dim: DataFrame, horizon: int = H
         .groupBy("channel_group", "session_date")
         .agg(F.sum("revenue").alias("revenue"))
     )
+    ensure_checkpoint_dir(daily.sparkSession)
+    daily = daily.checkpoint()
     bounds = daily.agg(F.min("session_date").alias("lo"), F.max("session_date").alias("hi")).collect()[0]
     lo, hi = bounds["lo"], bounds["hi"]
     grid = daily.select("channel_group").distinct().select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from webmart.functions import columns as C
 from webmart.operators import models as M
+from webmart.session import ensure_checkpoint_dir
 
 
 def _dim_channels(dim: DataFrame) -> DataFrame:
@@ -275,17 +276,21 @@ def daily_active_users(raw: DataFrame) -> DataFrame:
 
 
 def retention_cohorts(sessions: DataFrame) -> DataFrame:
-    """Users per first-session date and the later days they return on."""
+    """Users per first-session date and the later days they return on.
+
+    Sessions are reduced to distinct (user, session date) pairs, at most one
+    row per user and day, so the per-user minimum is a window over a few
+    rows per user even for a crawler. Every user has a session on their
+    cohort date, so the cohort size is the day-0 count.
+    """
     active = sessions.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id", "session_date").distinct()
-    cohorts = active.groupBy("user_pseudo_id").agg(F.min("session_date").alias("cohort_date"))
-    with_cohort = active.join(cohorts, "user_pseudo_id")
-    counts = with_cohort.groupBy("cohort_date", F.datediff("session_date", "cohort_date").alias("day_offset")).agg(
-        F.count(F.lit(1)).alias("users")
-    )
-    sizes = cohorts.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return counts.join(sizes, "cohort_date").select(
-        "cohort_date", F.col("day_offset").cast("int").alias("day_offset"), "users", "cohort_size"
-    )
+    by_user = Window.partitionBy("user_pseudo_id")
+    with_cohort = active.withColumn("cohort_date", F.min("session_date").over(by_user))
+    offset = F.datediff("session_date", "cohort_date").cast("int")
+    counts = with_cohort.groupBy("cohort_date", offset.alias("day_offset")).agg(F.count(F.lit(1)).alias("users"))
+    by_cohort = Window.partitionBy("cohort_date")
+    size = F.max(F.when(F.col("day_offset") == 0, F.col("users"))).over(by_cohort)
+    return counts.select("cohort_date", "day_offset", "users", size.alias("cohort_size"))
 
 
 def session_length_distribution(sessions: DataFrame, dim: DataFrame) -> DataFrame:
@@ -365,6 +370,9 @@ def new_vs_returning_sessions(sessions: DataFrame) -> DataFrame:
     s = sessions.where(
         F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull() & F.col("session_start_at").isNotNull()
     ).select("user_pseudo_id", "ga_session_id", "session_date", "session_start_at", "revenue")
+    # Read twice (per-user minimum and the join back); build the sessions once.
+    ensure_checkpoint_dir(s.sparkSession)
+    s = s.checkpoint()
     order = F.struct("session_start_at", "ga_session_id")
     firsts = s.groupBy("user_pseudo_id").agg(F.min(order).alias("first"))
     flagged = s.join(firsts, "user_pseudo_id").withColumn("is_new", order == F.col("first"))
