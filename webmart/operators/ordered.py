@@ -42,12 +42,20 @@ def with_previous(
     b = "_bucket"
     d = df.withColumn(b, _bucket(ts_us, width_us))
     w_in = Window.partitionBy(*keys, b).orderBy(*order)
-    packed = F.struct(*[F.col(c).alias(c) for c in carry])
-    d = d.withColumn("_prev_in", F.lag(packed, 1).over(w_in)).withColumn("_rank_in", F.row_number().over(w_in))
-    last = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], packed.alias("v"))
-    summary = d.groupBy(*keys, b).agg(F.max(last).alias("_last"))
+    whole = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The packed value is a column before the windows, so the row pass and
+    # the bucket summary share one shuffle of the input.
+    d = d.withColumn("_packed", F.struct(*[F.col(c).alias(c) for c in carry]))
+    d = (
+        d.withColumn("_prev_in", F.lag("_packed", 1).over(w_in))
+        .withColumn("_rank_in", F.row_number().over(w_in))
+        .withColumn("_bucket_last", F.last("_packed").over(whole))
+    )
+    # One row per bucket, taken from the same windowed pass (no second scan).
     w_b = Window.partitionBy(*keys).orderBy(b)
-    summary = summary.select(*keys, b, F.lag("_last.v", 1).over(w_b).alias("_prev_bucket"))
+    summary = d.where(F.col("_rank_in") == 1).select(
+        *keys, b, F.lag("_bucket_last", 1).over(w_b).alias("_prev_bucket")
+    )
     joined = d.join(summary, [*keys, b], "left")
     prev = F.when(F.col("_rank_in") == 1, F.col("_prev_bucket")).otherwise(F.col("_prev_in"))
     joined = joined.withColumn("_prev", prev)
@@ -69,14 +77,19 @@ def with_last_non_null(
     its ``keys`` group in ``order`` (starting with non-NULL ``ts_us``)."""
     b = "_bucket"
     d = df.withColumn(b, _bucket(ts_us, width_us))
-    w_in = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_in", F.last(F.col(value), ignorenulls=True).over(w_in))
-    last = F.when(
-        F.col(value).isNotNull(), F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(value).alias("v"))
+    w_order = Window.partitionBy(*keys, b).orderBy(*order)
+    w_in = w_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = (
+        d.withColumn("_in", F.last(F.col(value), ignorenulls=True).over(w_in))
+        .withColumn("_rank_in", F.row_number().over(w_order))
+        .withColumn("_bucket_last", F.last(F.col(value), ignorenulls=True).over(whole))
     )
-    summary = d.groupBy(*keys, b).agg(F.max(last).alias("_last"))
+    # One row per bucket from the same windowed pass (no second scan).
     w_b = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*keys, b, F.last("_last.v", ignorenulls=True).over(w_b).alias("_carried"))
+    summary = d.where(F.col("_rank_in") == 1).select(
+        *keys, b, F.last("_bucket_last", ignorenulls=True).over(w_b).alias("_carried")
+    )
     joined = d.join(summary, [*keys, b], "left")
     return joined.select(*df.columns, F.coalesce("_in", "_carried").alias(out))
 
@@ -95,12 +108,16 @@ def with_running_totals(
     d = df.withColumn(b, _bucket(ts_us, width_us))
     for name, expr in sums.items():
         d = d.withColumn(f"_x_{name}", expr)
-    w_in = Window.partitionBy(*keys, b).orderBy(ts_us).rangeBetween(Window.unboundedPreceding, -1)
+    w_order = Window.partitionBy(*keys, b).orderBy(ts_us)
+    w_in = w_order.rangeBetween(Window.unboundedPreceding, -1)
+    whole = w_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for name in sums:
         d = d.withColumn(f"_in_{name}", F.coalesce(F.sum(f"_x_{name}").over(w_in), F.lit(0)))
-    summary = d.groupBy(*keys, b).agg(*[F.sum(f"_x_{n}").alias(f"_t_{n}") for n in sums])
+        d = d.withColumn(f"_t_{name}", F.sum(f"_x_{name}").over(whole))
+    d = d.withColumn("_rank_in", F.row_number().over(w_order))
+    # One row per bucket from the same windowed pass (no second scan).
     w_b = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
+    summary = d.where(F.col("_rank_in") == 1).select(
         *keys, b, *[F.coalesce(F.sum(f"_t_{n}").over(w_b), F.lit(0)).alias(f"_before_{n}") for n in sums]
     )
     joined = d.join(summary, [*keys, b], "left")
@@ -139,12 +156,15 @@ def prefix_sums_at(
         *probe_cols,
     )
     u = d.unionByName(p).withColumn(b, _bucket("t_us", width_us))
-    w_in = Window.partitionBy(*keys, b).orderBy("t_us", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_order = Window.partitionBy(*keys, b).orderBy("t_us", "_kind")
+    w_in = w_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for w in weights:
-        u = u.withColumn(f"_in_{w}", F.sum(w).over(w_in))
-    summary = u.groupBy(*keys, b).agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
+        u = u.withColumn(f"_in_{w}", F.sum(w).over(w_in)).withColumn(f"_t_{w}", F.sum(w).over(whole))
+    u = u.withColumn("_rank_in", F.row_number().over(w_order))
+    # One row per bucket from the same windowed pass (no second scan).
     w_b = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
+    summary = u.where(F.col("_rank_in") == 1).select(
         *keys, b, *[F.coalesce(F.sum(f"_t_{w}").over(w_b), F.lit(0)).alias(f"_before_{w}") for w in weights]
     )
     probed = u.where(F.col("_kind") != F.lit(1)).join(summary, [*keys, b], "left")
