@@ -40,6 +40,8 @@ ORDER_DEPTH = 8
 NEXT = 2
 # Signatures of sets at 75 percent differ in 32 of 256 bits on average; four standard deviations more are let through.
 MAX_BITS = 54
+MINHASH_LONGS = HASHES // 64
+PARITY_BITS = 512
 
 _RANDOM = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64)).astype(np.uint32)
 MULTIPLY, ADD = _RANDOM[:HASHES] | np.uint32(1), _RANDOM[HASHES:]
@@ -57,6 +59,13 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
+def sketch(shingles: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """One bit of each MinHash value, then the parity of the set in each of 512 cells."""
+    minhash_bits = (low * np.uint32(0x9E3779B1)) >> np.uint32(31)
+    parity = np.bincount((shingles % PARITY_BITS).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(np.concatenate([minhash_bits, parity]).astype(np.uint8)).view(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, nodes, bits, regions, orders = [], [], [], [], []
@@ -72,7 +81,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(PREFIX):
                 region = mix(region + trees[:, k])
             nodes.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-            bits.append(np.packbits((low * np.uint32(0x9E3779B1)) >> np.uint32(31)).view(np.int64))
+            bits.append(sketch(shingles, low))
             regions.append(region.view(np.int64))
             orders.append([bytes([t]) + (trees[t, :ORDER_DEPTH] >> np.uint32(16)).astype(">u2").tobytes() for t in range(SORTED_ORDERS)])
         yield pa.RecordBatch.from_arrays(
@@ -106,9 +115,18 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _alike(a: str, b: str, n_a: str, n_b: str) -> F.Column:
-    """Whether sizes and signature bits leave room for a link."""
-    differing = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(HASHES // 64)), F.lit(0))
-    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * PERCENT) & (differing <= MAX_BITS)
+    """Whether sizes and sketches leave room for a link.
+
+    A shingle that only one of two sets has flips one parity bit, so the sets
+    differ in at least as many shingles as parity bits differ. That test never
+    turns a link away, and it sees small differences almost exactly.
+    """
+    def differing(first: int, last: int) -> F.Column:
+        return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(first, last)), F.lit(0))
+
+    total = F.col(n_a) + F.col(n_b)
+    room = differing(MINHASH_LONGS, MINHASH_LONGS + PARITY_BITS // 64) * (100 + PERCENT) <= total * (100 - PERCENT)
+    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * PERCENT) & room & (differing(0, MINHASH_LONGS) <= MAX_BITS)
 
 
 def _ordered(a: str, b: str) -> list[F.Column]:
