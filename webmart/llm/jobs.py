@@ -35,9 +35,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; one fold of five is never trained on and marked ``held_out``."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    labels = labels.where(_fold(5) != 0).select("doc_id", "toxic").distinct()
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    scored = toxicity.score_toxicity(docs, model)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(_fold(5) != 0)))
     return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webmart.llm.samples import hash_share, sample_labels
+from webmart.llm.tables import hint_small, store
 from webmart.llm.text_features import LINE_BREAK, letter_rates, sum_by_text, word_shape
 from webmart.llm.words import text_runs
 
@@ -139,6 +140,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_P
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang", "source")
     labels = sample_labels(labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct(), "quality", rows_per_label)
+    labels = hint_small(store(labels, "labels"))
     share = pool_rows / max(1, docs.count())
     rows = docs.join(labels, "doc_id", "left").where(F.col("quality").isNotNull() | (hash_share("doc_id", seed=2) < share))
 

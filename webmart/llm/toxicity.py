@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webmart.llm.samples import hash_share, sample_labels
-from webmart.llm.tables import store
+from webmart.llm.tables import hint_small, store
 from webmart.llm.text_features import NOT_WORD, fold_capitals, letter_rates, sum_by_text
 from webmart.llm.words import find_words, hash_words, text_runs
 
@@ -106,14 +106,18 @@ def _raw(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     return trees.transform(rows).withColumn("raw", vector_to_array("probability")[1])
 
 
-def fit_toxicity(labelled: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> ToxicityModel:
-    """Train on about ``rows_per_label`` texts of each label (doc_id, text, toxic 0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> ToxicityModel:
+    """Train on about ``rows_per_label`` texts of each label.
 
-    Rows without a label are left out. With fewer than ten texts of either
-    label there is no model, and every text gets the share of toxic ones.
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1; other rows
+    are left out). The labels are sampled before they meet the texts. With fewer
+    than ten texts of either label there is no model, and every text gets the
+    share of toxic ones.
     """
-    rows = labelled.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
-    rows = store(sample_labels(rows, "toxic", rows_per_label).withColumn("held", hash_share("doc_id", seed=1) < CALIBRATION_SHARE), "labelled")
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)").distinct()
+    labels = hint_small(store(sample_labels(labels, "toxic", rows_per_label), "labels"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(labels, "doc_id")
+    rows = store(rows.withColumn("held", hash_share("doc_id", seed=1) < CALIBRATION_SHARE), "labelled")
     counts = {(r["toxic"], r["held"]): r["count"] for r in rows.groupBy("toxic", "held").count().collect()}
     total = sum(counts.values())
     prior = sum(n for (toxic, _), n in counts.items() if toxic) / total if total else 0.0
