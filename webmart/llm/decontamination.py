@@ -142,7 +142,7 @@ def _found(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return among[np.minimum(np.searchsorted(among, values), len(among) - 1)] == values
 
 
-def _searcher(shared):
+def _searcher(shared, id_type: pa.DataType):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best: dict[tuple[int, int], tuple] = {}
@@ -158,7 +158,7 @@ def _searcher(shared):
             ids = batch.column(0).take(pa.array([row for row, _ in best], pa.int64()))
             score, question, answer, item_ids = (list(x) for x in zip(*best.values(), strict=True))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(item_ids), pa.array(score, pa.float64()), pa.array(question, pa.float64()), pa.array(answer, pa.float64())],
+                [ids, pa.array(item_ids, id_type), pa.array(score, pa.float64()), pa.array(question, pa.float64()), pa.array(answer, pa.float64())],
                 ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"],
             )
 
@@ -183,10 +183,11 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     spark, rows = docs.sparkSession, docs.select("doc_id", F.lower("text").alias("text"))
     types = [frame.schema[name].dataType.simpleString() for frame, name in ((docs, "doc_id"), (items, "item_id"))]
     schema = "doc_id {}, item_id {}, score double, question_overlap double, answer_overlap double".format(*types)
+    id_type = items.select("item_id").limit(0).toArrow().schema.field(0).type
     passes = -(-items.count() // PASS_ITEMS)
     found = spark.createDataFrame([], schema)
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(passes)) == number)
         shared = spark.sparkContext.broadcast(build_indexes([tuple(r) for r in part.select("item_id", F.lower("question"), F.lower("answer")).collect()]))
-        found = found.union(rows.mapInArrow(_searcher(shared), schema))
+        found = found.union(rows.mapInArrow(_searcher(shared, id_type), schema))
     return found
