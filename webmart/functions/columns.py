@@ -104,8 +104,10 @@ def payload(params: str | Column = "event_params") -> Column:
 
 
 def safe_double(c: str | Column) -> Column:
-    """Text to double, NULL when it is not a number (``'n/a'``)."""
-    return col(c).try_cast("double")
+    """Decimal text to double; NULL for anything else, such as ``n/a``, ``NaN`` or ``5d``."""
+    number = col(c).try_cast("double")
+    plain = col(c).rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return F.when(plain & (F.abs(number) < float("inf")), number)
 
 
 def is_json_object(params: str | Column = "event_params") -> Column:

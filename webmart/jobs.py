@@ -26,7 +26,7 @@ from webmart.operators import reports as R
 from webmart.plans import pipeline
 from webmart.sources import csv_dump, landing, raw_table
 from webmart.streaming import streams as ST
-from webmart.session import ensure_checkpoint_dir, new_workspace, read_raw_events, read_redeliveries, read_table, unique_name
+from webmart.session import ensure_checkpoint_dir, is_folder, new_workspace, read_raw_events, read_redeliveries, read_table, unique_name
 
 # The day reloaded by the single-day load and daily-run jobs.
 RELOAD_DAY = dt.date(2025, 3, 11)
@@ -472,7 +472,7 @@ def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     a table stored as one file is picked out of ``data_dir`` by name.
     """
     folder = os.path.join(data_dir, "landed_events.parquet")
-    if os.path.isdir(folder):
+    if is_folder(spark, folder):
         return ST.event_stream(spark, folder)
     return ST.event_stream(spark, data_dir, file_glob="landed_events.parquet")
 

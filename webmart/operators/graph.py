@@ -98,6 +98,8 @@ def page_rank(
         if rel * ratio / (1.0 - ratio) <= tolerance / 4:
             break
         last_change = change
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} steps; allow more or lower the damping")
     x = nodes.join(x, "page", "left").select("page", F.coalesce("x", F.lit(1.0)).alias("x"))
     total = x.agg(F.sum("x")).collect()[0][0]
     return x.select(F.col("page").alias("page_location"), (F.col("x") / F.lit(total)).alias("rank"))

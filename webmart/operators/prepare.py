@@ -3,15 +3,13 @@ fields, weighted traffic assignment and engagement flags."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webmart.functions import columns as C
 
 # Seed text that prefixes the session key when drawing a traffic triple.
 ASSIGN_SEED = "42"
-# Largest traffic mix that is broadcast to the session scan.
-MAX_MIX_ROWS = 100_000
 
 
 def extract_event_params(raw: DataFrame) -> DataFrame:
@@ -147,15 +145,21 @@ def assign_weighted(
 
     Each row draws u from the MD5 of ``seed:key`` and takes the first
     choice (ordered by ``labels``) whose running weight exceeds u, or the
-    last choice. The choices are a short configuration list (their number
-    is checked) and are broadcast, so ``df`` is never shuffled for the match.
+    last choice. The draws are cut into as many equal cells as there are
+    choices, and each choice is listed under the cells it touches, so a row
+    meets about two choices however long the list is.
     """
-    n = choices.count()
-    if n == 0 or n > MAX_MIX_ROWS:
-        raise ValueError(f"choices must hold 1..{MAX_MIX_ROWS} rows, got {n}")
-    drawn = df.withColumn("_u", draw(key, seed))
-    intervals = F.broadcast(_intervals(choices, labels, weight))
-    hit = (drawn["_u"] >= intervals["lo"]) & (drawn["_u"] < intervals["hi"])
+    cells = choices.count()
+    if cells == 0:
+        raise ValueError("there must be at least one choice")
+
+    def cell(at: str) -> Column:
+        return F.least(F.floor(F.least(F.greatest(F.col(at), F.lit(0.0)), F.lit(1.0)) * cells), F.lit(cells - 1))
+
+    drawn = df.withColumn("_u", draw(key, seed)).withColumn("_cell", cell("_u"))
+    intervals = _intervals(choices, labels, weight)
+    intervals = intervals.withColumn("cell", F.explode(F.sequence(cell("lo"), cell("hi"))))
+    hit = (drawn["_cell"] == intervals["cell"]) & (drawn["_u"] >= intervals["lo"]) & (drawn["_u"] < intervals["hi"])
     return drawn.join(intervals, hit, "inner").select(*df.columns, *labels)
 
 

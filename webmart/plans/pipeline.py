@@ -157,7 +157,7 @@ def incremental_session_rebuild(stored: DataFrame, merged_raw: DataFrame, affect
 
 def store_sessions(sessions: DataFrame, table: str, location: str) -> None:
     """Store the session fact as a table partitioned by session_date."""
-    sessions.write.mode("overwrite").format("parquet").partitionBy("session_date").option("path", location).saveAsTable(
+    sessions.hint("rebalance", "session_date").write.mode("overwrite").format("parquet").partitionBy("session_date").option("path", location).saveAsTable(
         table
     )
 
@@ -190,7 +190,8 @@ def update_stored_sessions(spark: SparkSession, table: str, merged_raw: DataFram
     location = raw_table.table_location(spark, table)
     if filled:
         (
-            fresh.write.mode("overwrite")
+            fresh.hint("rebalance", "session_date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("session_date")
             .parquet(location)
@@ -199,6 +200,8 @@ def update_stored_sessions(spark: SparkSession, table: str, merged_raw: DataFram
     no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in columns)
     for day in sorted(set(touched) - filled):
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (session_date = DATE '{day.isoformat()}') SELECT {no_rows} LIMIT 0")
+    # Dates that the table did not hold before have new folders.
+    spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
     return touched
 

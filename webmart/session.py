@@ -31,6 +31,13 @@ def read_redeliveries(spark: SparkSession, data_dir: str, name: str = "event_red
     return spark.read.schema(S.REDELIVERY_SCHEMA).parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any file system that Spark reads."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(jvm_path) and files.getFileStatus(jvm_path).isDirectory()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 

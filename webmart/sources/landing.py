@@ -22,9 +22,14 @@ def parse_day(day: str | dt.date) -> dt.date:
 
 
 def write_days(events: DataFrame, root: str) -> None:
-    """Write raw events under ``root``, replacing only the dates they carry."""
+    """Write raw events under ``root``, replacing only the dates they carry.
+
+    Rows are brought together by date first, and large dates are split again,
+    so the number of files follows the data and not tasks times dates.
+    """
     (
         events.select(*S.RAW_COLUMNS)
+        .hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
