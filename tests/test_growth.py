@@ -6,14 +6,15 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from webmart import jobs
 from webmart import schema as S
 from webmart.functions import columns as C
-from webmart.operators import graph, models, prepare
+from webmart.operators import approx, graph, learn, models, ordered, prepare, quality
 from webmart.plans import pipeline
 from webmart.session import new_workspace, read_raw_events
-from webmart.sources import landing
+from webmart.sources import csv_dump, landing, raw_table
 
 
 def test_only_plain_numbers_count(spark):
@@ -77,3 +78,61 @@ def test_page_rank_reports_unfinished_ranks(spark):
     moves = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("a", "c", 3)], "from_page string, to_page string, transitions long")
     with pytest.raises(RuntimeError, match="still change"):
         graph.page_rank(spark, moves, max_iterations=2)
+
+
+def test_a_payload_is_exactly_one_json_object(spark):
+    # Made-up payloads, some broken on purpose.
+    good = ['{"page_location":"a"}', ' {"page_location":"a"} ', '{"page_location":"a","ga_session_id":"17"}', '{"value":{"x":1},"page_location":"a"}']
+    bad = ["{'page_location':'a'}", '{"page_location":"a"} more', '{"page_location":"a"}{}', '{"page_location":"a"},{}]', '{"page_location":"a"}] x',
+           '{"value":NaN}', '{"page_location":"a",}', '[{"page_location":"a"}]', "12", "null", '"a"', "", " "]
+    day = dt.date(2025, 3, 1)
+    rows = [(i, "purchase", "u", 1, 1, *[None] * 7, text, day) for i, text in enumerate(good + bad)]
+    raw = spark.createDataFrame(rows, S.RAW_SCHEMA)
+    places = [r.page_location for r in models.stg_events(raw).orderBy("event_timestamp").collect()]
+    assert places == ["a"] * len(good) + [None] * len(bad)
+    unpacked = prepare.extract_event_params(raw).orderBy("event_timestamp").collect()
+    assert [r.payload_valid for r in unpacked] == [True] * len(good) + [False] * len(bad)
+    assert {r.payload_session_id for r in unpacked} == {None}
+    assert {r.event_timestamp for r in quality.split_quarantine(raw)[1].collect()} == set(range(len(good), len(rows)))
+    assert quality.payload_quality_report(raw).collect()[0].bad_payload == len(bad)
+
+
+def test_csv_dump_keeps_backslashes(spark):
+    texts = ["\\N", "\\", "\\\\N", "a\\N", "", " x ", 'say "hi", \\n', None]
+    raw = spark.createDataFrame([(i, t, t, *[None] * 10, None) for i, t in enumerate(texts)], "event_timestamp long, event_name string, user_pseudo_id string, " + ", ".join(f"c{i} string" for i in range(11)))
+    raw = raw.select("event_timestamp", "event_name", "user_pseudo_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in S.RAW_SCHEMA.fields[3:]])
+    path = os.path.join(new_workspace(spark, "csv"), "dump")
+    csv_dump.export_events_csv(raw, path)
+    assert [r.event_name for r in csv_dump.read_events_csv(spark, path).orderBy("event_timestamp").collect()] == texts
+
+
+def test_hot_groups_are_split_before_ordered_scans(spark):
+    rows = spark.range(1000).selectExpr("id % 3 AS k", "id * 1000000 AS t").repartition("k")
+    plan = ordered.with_previous(rows, ["k"], "t", ["t"], ["t"])._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k" in plan and "_bucket" in plan.split("hashpartitioning(k", 1)[1].split(")")[0]
+
+
+def test_propensity_ignores_the_engagement_flag(spark, tiny_dir):
+    staged = jobs.marts(spark, tiny_dir).stg
+    blind = learn.propensity_features(staged.withColumn("session_engaged", F.lit(None).cast("long")))
+    assert learn.propensity_features(staged).exceptAll(blind).isEmpty()
+
+
+def test_top_pages_when_pages_outnumber_the_sketch(spark):
+    # Every second view is of one of ten pages; the others are all different.
+    views = spark.range(0, 100_000, 1, 16).select(
+        F.lit("page_view").alias("event_name"), F.when(F.col("id") % 2 == 0, F.col("id") % 20).otherwise(F.col("id") + 1000).cast("string").alias("page_location")
+    )
+    found = {r.page_location: r.views_estimate for r in approx.approx_top_pages(views).collect()}
+    assert sorted(found, key=int) == [str(i) for i in range(0, 20, 2)]
+    assert all(abs(n - 5000) <= 100 for n in found.values())
+
+
+def test_staging_view_follows_its_table(spark):
+    table, place = f"raw_{os.urandom(4).hex()}", new_workspace(spark, "follow")
+    raw_table.create_raw_table(spark, table, os.path.join(place, "events"))
+    view = pipeline.publish_staging(spark, table, f"{table}_staged")
+    assert view.isEmpty()
+    row = (1, "purchase", "u", 1, 1, *[None] * 8, dt.date(2025, 3, 1))
+    raw_table.replace_days(spark, table, spark.createDataFrame([row], S.RAW_SCHEMA))
+    assert spark.table(f"{table}_staged").count() == 1

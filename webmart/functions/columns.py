@@ -95,12 +95,17 @@ def traffic_source_key(
 
 
 def payload(params: str | Column = "event_params") -> Column:
-    """Parse the four payload keys staging reads, in one JSON pass.
+    """Parse the known payload keys in one strict pass; NULL unless the text is exactly one JSON object.
 
-    Every field is read as text; a JSON number yields its text. Malformed
-    JSON, non-object JSON and NULL payloads give NULL fields.
+    ``from_json`` alone stops at the end of the first value and ignores what
+    follows. So the text is read as the first of two list elements: only when
+    the known second one comes right after it is the text a single value.
     """
-    return F.from_json(col(params), S.PAYLOAD_SCHEMA)
+    fields = f"array<struct<{S.PAYLOAD_SCHEMA}, _end string>>"
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), col(params), F.lit(',{"_end":"1"}]')), fields, strict)
+    # The lambda names the parsed list, so that it is parsed once however often it is used.
+    return F.transform(F.array(listed), lambda v: F.when((F.size(v) == 2) & (v[1]["_end"] == "1"), v[0]))[0]
 
 
 def safe_double(c: str | Column) -> Column:
@@ -112,7 +117,7 @@ def safe_double(c: str | Column) -> Column:
 
 def is_json_object(params: str | Column = "event_params") -> Column:
     """True when the text is valid JSON whose top level is an object."""
-    return F.json_object_keys(col(params)).isNotNull()
+    return payload(params).isNotNull()
 
 
 def money(c: str | Column) -> Column:

@@ -54,10 +54,10 @@ def marts(spark: SparkSession, data_dir: str) -> Marts:
 
 
 def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging, published as a temporary view over the raw rows."""
-    view = unique_name("stg_events")
-    marts(spark, data_dir).stg.createOrReplaceTempView(view)
-    return spark.table(view)
+    """Staging, published as a view over a table of the raw rows, so that it follows a refresh of that table."""
+    table = unique_name("landed_events")
+    spark.catalog.createTable(table, os.path.join(data_dir, "landed_events.parquet"), "parquet", S.RAW_SCHEMA)
+    return pipeline.publish_staging(spark, table, unique_name("stg_events"))
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -343,9 +343,10 @@ def scan_landing_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create ``raw.events`` when absent (its files under the shared folder)."""
+    """Create ``raw.events`` with the columns of the landed events when absent (its files under the shared folder)."""
     ws = new_workspace(spark, "raw")
-    return raw_table.create_raw_table(spark, "raw.events", os.path.join(ws, "events"), os.path.join(ws, "raw.db"))
+    columns = read_table(spark, data_dir, "landed_events").schema
+    return raw_table.create_raw_table(spark, "raw.events", os.path.join(ws, "events"), os.path.join(ws, "raw.db"), columns)
 
 
 def _raw_table_with_landed(spark: SparkSession, data_dir: str) -> tuple[str, str]:

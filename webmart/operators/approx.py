@@ -2,16 +2,12 @@
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
 use Spark's Greenwald-Khanna sketch (``percentile_approx``); both merge
-partial sketches map-side. Heavy hitters use Misra-Gries summaries built
-per partition in one pass and merged, so raw page values are never shuffled.
+partial sketches map-side. Heavy hitters use Spark's frequent-items sketch
+(``approx_top_k``), so raw page values are never shuffled.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +20,10 @@ from webmart.session import ensure_checkpoint_dir
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: relative rank error 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Counters per Misra-Gries summary: undercount at most N / (K + 1).
-HEAVY_HITTER_COUNTERS = 2_000
+# Pages that one frequent-items sketch follows.
+TRACKED_PAGES = 10_000
+# Groups of tasks whose sketches are merged first.
+MERGE_GROUPS = 1_000
 # Pages at or above this share of views are reported.
 REPORT_SHARE = 0.0075
 SAMPLE_SEED = 42
@@ -62,45 +60,23 @@ def approx_session_duration_quantiles(sessions: DataFrame, dim: DataFrame) -> Da
     return out.select("channel_group", "sessions", *[F.col("q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-SUMMARY_SCHEMA = "page_location string, counter bigint, seen bigint"
-
-
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        seen = 0
-        for batch in batches:
-            pages = batch["page_location"]
-            seen += len(pages)
-            counts.update(pages.value_counts().to_dict())
-        top = counts.most_common(k + 1)
-        floor = top[k][1] if len(top) > k else 0
-        kept = [(p, c - floor) for p, c in top[:k] if c > floor]
-        rows = kept + [(None, 0)]
-        frame = pd.DataFrame(rows, columns=["page_location", "counter"])
-        frame["seen"] = [0] * len(kept) + [seen]
-        yield frame
-
-    return summarize
-
-
-def approx_top_pages(stg: DataFrame, counters: int = HEAVY_HITTER_COUNTERS, share: float = REPORT_SHARE) -> DataFrame:
+def approx_top_pages(stg: DataFrame, tracked: int = TRACKED_PAGES, share: float = REPORT_SHARE) -> DataFrame:
     """Pages with at least ~1% of page views and their estimated view counts.
 
-    Each partition keeps a Misra-Gries summary of ``counters`` pages (its
-    exact counts minus the (k+1)-th largest), which undercounts any page by
-    at most the partition's views / (k+1); summed summaries undercount by at
-    most N / (k+1). With k = 2000 that is 0.05% of N, so reporting estimates
-    of at least 0.75% of N includes every page of 1% and none under 0.5%.
+    A frequent-items sketch of ``tracked`` pages misses a count by about
+    3.5 / ``tracked`` of all views N, so 0.035% of N with 10,000. Reporting
+    estimates of at least 0.75% of N then includes every page of 1% and none
+    under 0.5%. Sketches are merged in two steps, so that no task has to take
+    those of all others.
     """
     views = stg.where((F.col("event_name") == F.lit("page_view")) & F.col("page_location").isNotNull())
-    summaries = views.select("page_location").mapInPandas(_misra_gries(counters), SUMMARY_SCHEMA)
-    totals = summaries.groupBy("page_location").agg(F.sum("counter").alias("counter"), F.sum("seen").alias("seen"))
-    ensure_checkpoint_dir(totals.sparkSession)
-    totals = totals.checkpoint()
-    n = totals.where(F.col("page_location").isNull()).agg(F.sum("seen")).collect()[0][0] or 0
-    return totals.where(F.col("page_location").isNotNull() & (F.col("counter") >= F.lit(share * n))).select(
-        "page_location", F.col("counter").cast("double").alias("views_estimate")
+    parts = views.select("page_location", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("part")).groupBy("part").agg(
+        F.expr(f"approx_top_k_accumulate(page_location, {tracked})").alias("sketch"), F.count("*").alias("views")
+    )
+    merged = parts.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("views").alias("views")).where("views > 0")
+    top = merged.select("views", F.explode(F.expr(f"approx_top_k_estimate(sketch, {int(2 / share)})")).alias("page"))
+    return top.where(F.col("page.count") >= F.col("views") * share).select(
+        F.col("page.item").alias("page_location"), F.col("page.count").cast("double").alias("views_estimate")
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from webmart.functions import columns as C
 from webmart.operators import models as M
-from webmart.operators.ordered import with_running_totals
+from webmart.operators.ordered import with_previous, with_running_totals
 from webmart.session import ensure_checkpoint_dir
 
 FOLDS = 5
@@ -142,7 +142,7 @@ PROPENSITY_FEATURES = [
     "first_is_view", "first_is_start", "first_is_cart", "first_is_checkout", "first_is_purchase",
     "paid", "organic", "email", "social", "direct", "mobile", "first_on_product", "first_on_cart",
     "hour_sin", "hour_cos", "log_prior_sessions", "log_prior_purchases", "prior_buyer_share",
-    "first_engaged",
+    "back_within_minutes", "back_within_hour", "back_within_day",
 ]
 
 
@@ -155,7 +155,6 @@ def propensity_features(stg: DataFrame) -> DataFrame:
         F.struct(
             ts.alias("t"), F.col("event_name").alias("name"), F.col("source"), F.col("medium"),
             F.col("device_category").alias("device"), F.col("page_location").alias("page"),
-            F.col("session_engaged").alias("engaged"),
         ),
     )
     s = keyed.groupBy("user_pseudo_id", "ga_session_id").agg(
@@ -166,9 +165,14 @@ def propensity_features(stg: DataFrame) -> DataFrame:
         F.coalesce(F.col("first.t"), F.lit(0)).alias("start_us"),
         (F.col("purchases") > 0).cast("double").alias("label"),
     )
+    # A session without a start is earlier than none.
+    started = F.col("first").isNotNull()
     s = with_running_totals(
-        s, ["user_pseudo_id"], "start_us", {"prior_sessions": F.lit(1), "prior_purchases": F.col("label")}
+        s, ["user_pseudo_id"], "start_us",
+        {"prior_sessions": started.cast("int"), "prior_purchases": F.when(started, F.col("label")).otherwise(0.0)},
     )
+    s = with_previous(s, ["user_pseudo_id"], "start_us", ["start_us", "ga_session_id"], ["start_us"])
+    away = F.when(F.col("prev_start_us") > 0, (F.col("start_us") - F.col("prev_start_us")) / C.MICROS_PER_SECOND)
     name = F.col("first.name")
     channel = C.channel_group("first.source", "first.medium")
     page = F.coalesce(F.col("first.page"), F.lit(""))
@@ -194,7 +198,9 @@ def propensity_features(stg: DataFrame) -> DataFrame:
         F.log1p("prior_sessions").alias("log_prior_sessions"),
         F.log1p("prior_purchases").alias("log_prior_purchases"),
         (F.col("prior_purchases") / F.greatest(F.col("prior_sessions"), F.lit(1))).alias("prior_buyer_share"),
-        flag(F.col("first.engaged") == 1).alias("first_engaged"),
+        flag(away < 600).alias("back_within_minutes"),
+        flag(away < 3600).alias("back_within_hour"),
+        flag(away < 86_400).alias("back_within_day"),
     )
 
 

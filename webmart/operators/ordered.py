@@ -24,6 +24,15 @@ def _bucket(ts_us: str, width_us: int) -> Column:
     return F.floor(F.col(ts_us) / F.lit(width_us)).cast("bigint")
 
 
+def _spread(df: DataFrame, keys: list[str], bucket: str) -> DataFrame:
+    """Distribute rows by group and bucket.
+
+    Rows that come distributed by group alone would satisfy the bucket windows
+    as they are, and a hot group would stay in one task.
+    """
+    return df.repartition(*keys, bucket)
+
+
 def with_previous(
     df: DataFrame,
     keys: list[str],
@@ -40,7 +49,7 @@ def with_previous(
     placed in an arbitrary but consistent order.
     """
     b = "_bucket"
-    d = df.withColumn(b, _bucket(ts_us, width_us))
+    d = _spread(df.withColumn(b, _bucket(ts_us, width_us)), keys, b)
     w_in = Window.partitionBy(*keys, b).orderBy(*order)
     whole = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # The packed value is a column before the windows, so the row pass and
@@ -76,7 +85,7 @@ def with_last_non_null(
     """Add ``out`` = the last non-NULL ``value`` at or before each row of
     its ``keys`` group in ``order`` (starting with non-NULL ``ts_us``)."""
     b = "_bucket"
-    d = df.withColumn(b, _bucket(ts_us, width_us))
+    d = _spread(df.withColumn(b, _bucket(ts_us, width_us)), keys, b)
     w_order = Window.partitionBy(*keys, b).orderBy(*order)
     w_in = w_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = w_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -105,7 +114,7 @@ def with_running_totals(
     rows of the same group whose non-NULL ``ts_us`` is strictly earlier
     (rows at the same instant are not counted; 0 when none)."""
     b = "_bucket"
-    d = df.withColumn(b, _bucket(ts_us, width_us))
+    d = _spread(df.withColumn(b, _bucket(ts_us, width_us)), keys, b)
     for name, expr in sums.items():
         d = d.withColumn(f"_x_{name}", expr)
     w_order = Window.partitionBy(*keys, b).orderBy(ts_us)
@@ -155,7 +164,7 @@ def prefix_sums_at(
         *[F.lit(0).cast(data.schema[w].dataType).alias(w) for w in weights],
         *probe_cols,
     )
-    u = d.unionByName(p).withColumn(b, _bucket("t_us", width_us))
+    u = _spread(d.unionByName(p).withColumn(b, _bucket("t_us", width_us)), keys, b)
     w_order = Window.partitionBy(*keys, b).orderBy("t_us", "_kind")
     w_in = w_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = w_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

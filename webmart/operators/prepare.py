@@ -15,36 +15,21 @@ ASSIGN_SEED = "42"
 def extract_event_params(raw: DataFrame) -> DataFrame:
     """Unpack the JSON payload of every raw row into typed columns.
 
-    The payload is parsed once into a VARIANT; ``payload_valid`` holds when
-    that is a JSON object, and every payload column is NULL otherwise.
-    Integer keys keep only JSON integers (a quoted or fractional number is
-    not an integer).
+    ``payload_valid`` holds when the payload is a JSON object; every payload
+    column is NULL otherwise. Integer keys keep only JSON integers (a quoted
+    or fractional number is not an integer).
     """
-    v = F.expr("try_parse_json(event_params)")
-    parsed = raw.select(
-        "event_timestamp", "user_pseudo_id", "ga_session_id", "event_name", v.alias("_v")
-    )
-    valid = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
-
-    def text(key: str):
-        return F.when(valid, F.expr(f"try_variant_get(_v, '$.{key}', 'string')"))
-
-    def integer(key: str):
-        is_int = F.expr(f"schema_of_variant(variant_get(_v, '$.{key}'))") == F.lit("BIGINT")
-        return F.when(valid & is_int, F.expr(f"try_variant_get(_v, '$.{key}', 'bigint')"))
-
-    return parsed.select(
-        "event_timestamp",
-        "user_pseudo_id",
-        "ga_session_id",
-        "event_name",
-        valid.alias("payload_valid"),
-        text("page_location").alias("page_location"),
-        text("page_title").alias("page_title"),
-        C.safe_double(text("value")).alias("event_value"),
-        text("currency").alias("currency"),
-        integer("ga_session_id").alias("payload_session_id"),
-        integer("session_engaged").alias("payload_engaged"),
+    ids = ["event_timestamp", "user_pseudo_id", "ga_session_id", "event_name"]
+    p = F.col("_payload")
+    return raw.select(*ids, C.payload("event_params").alias("_payload")).select(
+        *ids,
+        p.isNotNull().alias("payload_valid"),
+        p["page_location"].alias("page_location"),
+        p["page_title"].alias("page_title"),
+        C.safe_double(p["value"]).alias("event_value"),
+        p["currency"].alias("currency"),
+        p["ga_session_id"].alias("payload_session_id"),
+        p["session_engaged"].alias("payload_engaged"),
     )
 
 

@@ -37,17 +37,16 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def payload_quality_report(raw: DataFrame) -> DataFrame:
     """Payload and purchase-value quality counts per load date."""
-    p = F.col("event_params")
-    valid = C.is_json_object(p)
-    fields = C.payload(p)
+    rows = raw.select("event_date", "event_name", F.col("event_params").isNull().alias("no_payload"), C.payload("event_params").alias("fields"))
+    fields = F.col("fields")
     purchase = C.is_purchase()
     value = C.safe_double(fields["value"])
     currency = fields["currency"]
-    return raw.groupBy("event_date").agg(
+    return rows.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(p.isNull()).alias("null_payload"),
-        F.count_if(p.isNotNull() & ~valid).alias("bad_payload"),
-        F.count_if(valid & fields["page_location"].isNull()).alias("no_page_location"),
+        F.count_if("no_payload").alias("null_payload"),
+        F.count_if(~F.col("no_payload") & fields.isNull()).alias("bad_payload"),
+        F.count_if(fields.isNotNull() & fields["page_location"].isNull()).alias("no_page_location"),
         F.count_if(purchase).alias("purchases"),
         F.count_if(purchase & value.isNull()).alias("purchases_without_value"),
         F.count_if(purchase & currency.isNotNull() & (currency != F.lit("USD"))).alias("non_usd_purchases"),

@@ -31,7 +31,6 @@ REDELIVERY_SCHEMA = T.StructType(
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 # Columns stored inside landed files; the date lives in the folder name.
 FILE_COLUMNS = [c for c in RAW_COLUMNS if c != "event_date"]
-FILE_SCHEMA = T.StructType([f for f in RAW_SCHEMA.fields if f.name != "event_date"])
 
 # Event names the tracker is allowed to send.
 ACCEPTED_EVENT_NAMES = [
@@ -52,26 +51,13 @@ DEFAULT_CAMPAIGN = "(not set)"
 # paid mediums, then organic, email and social mediums, then direct source.
 PAID_MEDIUMS = ["cpc", "ppc", "paid"]
 CHANNEL_OTHER = "other"
-CHANNELS = ["paid search", "organic search", "email", "social", "direct", CHANNEL_OTHER]
 
 # Keys read from the JSON payload.
-PAYLOAD_SCHEMA = "page_location string, page_title string, value string, currency string"
+PAYLOAD_SCHEMA = "page_location string, page_title string, value string, currency string, ga_session_id bigint, session_engaged bigint"
 
-STG_COLUMNS = [
-    "event_date", "event_timestamp", "event_at", "event_name", "user_pseudo_id",
-    "ga_session_id", "session_engaged", "device_category", "operating_system",
-    "browser", "country", "source", "medium", "campaign", "page_location",
-    "page_title", "event_value", "currency",
-]
-FCT_EVENTS_COLUMNS = [
-    "event_key", "session_key", "traffic_source_key", "event_date", "event_at",
-    "event_name", "user_pseudo_id", "ga_session_id", "page_location", "page_title",
-    "event_value", "currency",
-]
 FCT_SESSIONS_COLUMNS = [
     "session_key", "user_pseudo_id", "ga_session_id", "session_date",
     "session_start_at", "session_end_at", "event_count", "is_engaged",
     "landing_page", "source", "medium", "campaign", "purchases", "revenue",
     "traffic_source_key",
 ]
-DIM_COLUMNS = ["traffic_source_key", "source", "medium", "campaign", "channel_group"]

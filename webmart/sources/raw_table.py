@@ -13,17 +13,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from webmart import schema as S
 from webmart.functions import columns as C
 from webmart.sources import landing
 
 
-def _ddl_columns() -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in S.RAW_SCHEMA.fields)
+def _ddl_columns(columns: StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.fields)
 
 
-def create_raw_table(spark: SparkSession, table: str, location: str, schema_location: str | None = None) -> DataFrame:
+def create_raw_table(spark: SparkSession, table: str, location: str, schema_location: str | None = None, columns: StructType = S.RAW_SCHEMA) -> DataFrame:
     """Create the schema and the empty partitioned table when absent.
 
     An existing table is left untouched, rows included; calling twice has
@@ -34,7 +35,7 @@ def create_raw_table(spark: SparkSession, table: str, location: str, schema_loca
         where = f" LOCATION '{schema_location}'" if schema_location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{db}`{where}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({_ddl_columns()}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {table} ({_ddl_columns(columns)}) USING parquet "
         f"PARTITIONED BY (event_date) LOCATION '{location}'"
     )
     return spark.table(table)
