@@ -2,13 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webmart.llm.tables import store
 
+# So few links are joined up by one task; more are first merged in rounds.
+LAST_LINKS = 10_000
+
+
+def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label the ends of all links of one task with the smallest node they reach."""
+    parent: dict = {}
+
+    def top(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            low, high = sorted((top(a), top(b)))
+            parent[high] = low
+        kind = batch.schema.field(0).type
+    if parent:
+        yield pa.RecordBatch.from_arrays([pa.array(parent, kind), pa.array([top(n) for n in parent], kind)], ["root", "new"])
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, last_links: int = LAST_LINKS) -> DataFrame:
     """Label the ends of ``links`` (columns ``a``, ``b``) so that connected ones share a label.
 
     Returns (node, root), one row per node. In each round every node moves to
@@ -16,12 +41,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     links within a merged node go. About half of the nodes or more vanish each
     time, also in long chains, so the rounds grow with the logarithm of the
     graph. Minima are combined before the shuffle, which keeps nodes with very
-    many links cheap. Without links the result is empty.
+    many links cheap. Once at most ``last_links`` links are left, one task
+    joins them up, which saves the many last rounds over almost nothing.
+    Without links the result is empty.
     """
     links = store(links.select("a", "b").where("a <> b").distinct(), "links")
     roots = store(links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("root", F.col("node")), "roots")
     turn = 0
-    while not links.isEmpty():
+    while links.limit(last_links + 1).count() > last_links:
         turn += 1
         ranked = [F.struct(F.xxhash64(F.lit(turn), c).alias("rank"), F.col(c).alias("id")) for c in ("a", "b")]
         low = F.least(*ranked)
@@ -36,4 +63,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             "links",
         )
         roots = store(roots.join(moves.toDF("root", "new"), "root", "left").select("node", F.coalesce("new", "root").alias("root")), "roots")
-    return roots
+    kind = links.schema["a"].dataType.simpleString()
+    last = store(links.coalesce(1).mapInArrow(_join_up, f"root {kind}, new {kind}"), "last_moves")
+    # At most two rows for each of the last links.
+    return store(roots.join(F.broadcast(last), "root", "left").select("node", F.coalesce("new", "root").alias("root")), "roots")
