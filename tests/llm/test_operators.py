@@ -82,6 +82,17 @@ def test_leaks_equal_brute_force(spark, docs, nothing):
     assert decontamination.find_leaks(docs, frame.limit(0)).count() == 0
 
 
+def test_leaks_with_an_edited_or_missing_last_line(spark, docs):
+    rng = random.Random(9)
+    passage, last = sentence(rng, 60, "b"), sentence(rng, 14, "b").split()
+    items = decontamination.split_answer(spark.createDataFrame([(1, f"{passage}\n{' '.join(last)}")], "item_id int, text string"))
+    edited = " ".join([*last[:7], "changed", *last[8:]])
+    held = [(3000, f"{sentence(rng, 40)} {passage}\n{edited}", None, None, 1, "x"), (3001, f"{passage} {sentence(rng, 40)}", None, None, 1, "x")]
+    found = {r.doc_id: r for r in decontamination.find_leaks(docs.union(spark.createDataFrame(held, docs.schema)), items).collect()}
+    assert set(found) == {3000, 3001}
+    assert (found[3000].question_overlap, found[3000].answer_overlap) == (1.0, 0.5)
+
+
 def test_neighbours_reach_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)

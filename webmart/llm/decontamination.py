@@ -5,8 +5,10 @@ items. Scores are divided by the score an item gives itself, so 1 means that
 all its words are there. The index keeps, for each term, its largest weight in
 every block of items. As in block-max WAND, only blocks whose largest weights
 could reach the threshold are scored; here the test is made for many passages
-at once. All items above the threshold are then verified on the passage: five-word
-runs of the question and of the answer must both be there.
+at once. All items above the threshold are then verified on the passage: most
+five-word runs of the whole item, or of both its question and its answer, must
+be there. An item whose score could stay below the threshold although enough of
+its runs are there has a lower threshold of its own.
 """
 
 from __future__ import annotations
@@ -39,11 +41,13 @@ class Item:
     weights: np.ndarray
     question: np.ndarray
     answer: np.ndarray
+    whole: np.ndarray
+    threshold: float
 
 
 @dataclass
 class Index:
-    """Items of similar length, with the largest weight of each term in each block."""
+    """Items of similar length, with the largest weight of each term in each block, as a share of the item's threshold."""
 
     items: list[Item]
     half: int
@@ -63,6 +67,21 @@ def _runs(hashes: np.ndarray) -> np.ndarray:
     return np.unique(hash_shingles(hashes, np.array([0, len(hashes)]))[0])
 
 
+def _least_score(words: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> float:
+    """A score that every text reaches that holds enough runs of an item.
+
+    A missing term takes all runs with it that it stands in. So its weight is
+    dealt out over these runs, and the text lacks at most the weight of the
+    heaviest runs that may be missing.
+    """
+    hashes = hash_shingles(words, np.array([0, len(words)]))[0]
+    runs, run = np.unique(hashes, return_inverse=True)
+    places = np.searchsorted(terms, np.lib.stride_tricks.sliding_window_view(words, SHINGLE_WORDS))
+    run, term = np.divmod(np.unique(run[:, None] * len(terms) + places), len(terms))
+    dealt = np.sort(np.bincount(run, (weights / np.bincount(term, minlength=len(terms)))[term]))
+    return float(dealt[: int(np.ceil(len(runs) * OVERLAP))].sum()) - 1e-9
+
+
 def build_indexes(rows: list[tuple[object, str, str]]) -> list[Index]:
     """Index (item_id, question, answer). Items under five words can't be told from chance and are left out."""
     texts = [(i, _hashes(q or ""), _hashes(a or "")) for i, q, a in rows]
@@ -78,7 +97,8 @@ def build_indexes(rows: list[tuple[object, str, str]]) -> list[Index]:
         length = counts.sum()
         weights = rarity[np.searchsorted(terms, own)] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean))
         question, answer = (q, a) if len(a) >= LEAST_ANSWER_WORDS <= len(q) else (np.concatenate([q, a]), a[:0])
-        item = Item(item_id, own, weights / weights.sum(), _runs(question), _runs(answer))
+        weights, whole = weights / weights.sum(), np.concatenate([q, a])
+        item = Item(item_id, own, weights, _runs(question), _runs(answer), _runs(whole), min(THRESHOLD, _least_score(whole, own, weights)))
         groups.setdefault(max(3, int(np.ceil(np.log2(length) / 2))), []).append(item)
     return [_index(g[i : i + INDEX_ITEMS]) for g in groups.values() for i in range(0, len(g), INDEX_ITEMS)]
 
@@ -91,7 +111,7 @@ def _index(items: list[Item]) -> Index:
     blocks = block.max() + 1
     places, posting = np.unique(term * blocks + block, return_inverse=True)
     largest = np.zeros(len(places))
-    np.maximum.at(largest, posting, np.concatenate([item.weights for item in items]))
+    np.maximum.at(largest, posting, np.concatenate([item.weights / item.threshold for item in items]))
     first = np.searchsorted(places, np.arange(len(vocabulary) + 1) * blocks)
     half = max(len(item.question) + len(item.answer) + 2 * SHINGLE_WORDS for item in items)
     return Index(items, half, vocabulary, first, places % blocks, largest)
@@ -120,18 +140,18 @@ def search(index: Index, hashes: np.ndarray, first_word: np.ndarray) -> Iterator
     at = np.arange(postings.sum()) + np.repeat(index.first[term] - np.cumsum(postings) + postings, postings)
     blocks = -(-len(index.items) // BLOCK_ITEMS)
     most = np.bincount(np.repeat(passage, postings) * blocks + index.blocks[at], index.largest[at], first_passage[-1] * blocks)
-    for place in np.flatnonzero(most >= THRESHOLD):
+    for place in np.flatnonzero(most >= 1 - 1e-9):
         number, block = divmod(int(place), blocks)
         a, b = np.searchsorted(passage, [number, number + 1])
         there = index.vocabulary[term[a:b]]
         for item in index.items[block * BLOCK_ITEMS : (block + 1) * BLOCK_ITEMS]:
             score = item.weights[_found(item.terms, there)].sum()
-            if score >= THRESHOLD:
+            if score >= item.threshold:
                 owner = int(np.searchsorted(first_passage, number, "right")) - 1
                 start = first_word[owner] + (number - first_passage[owner]) * index.half
                 runs = _runs(hashes[start : min(start + 2 * index.half, first_word[owner + 1])])
-                question, answer = (float(_found(part, runs).mean()) if len(part) else 1.0 for part in (item.question, item.answer))
-                if min(question, answer) >= OVERLAP:
+                question, answer, whole = (float(_found(part, runs).mean()) if len(part) else 1.0 for part in (item.question, item.answer, item.whole))
+                if max(min(question, answer), whole) >= OVERLAP:
                     yield owner, item, float(score), question, answer
 
 
