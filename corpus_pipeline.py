@@ -8,20 +8,30 @@ shard number; all others return the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webmart.llm import decontamination, language_id, mixing, near_duplicates, sharding
-from webmart.llm.tables import hint_small, store
+from webmart.llm.tables import free_name, hint_small, store
 from webmart.session import read_table
 
 SHARDS = 8
 
 
-def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among ``unwanted``."""
-    unwanted = hint_small(store(unwanted.select("doc_id").distinct(), "unwanted"))
-    return docs.join(unwanted, "doc_id", "left_anti").select(docs.columns)
+def _row_key(docs: DataFrame) -> Column:
+    """What tells rows apart: doc_id and text. It is never NULL, and rows that have a doc_id sort first."""
+    return F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts, with the row key in place of doc_id."""
+    return docs.select(_row_key(docs).alias("doc_id"), "text")
+
+
+def _join_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The documents whose row key is (``left_semi``) or isn't (``left_anti``) a doc_id of the stored ``keys``."""
+    keys = hint_small(keys.select(F.col("doc_id").alias("row_key")))
+    return docs.join(keys, _row_key(docs) == keys["row_key"], how)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,14 +41,23 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("NOT kept"))
+    """Keep one row of each group of near-duplicates, and one of rows that repeat doc_id and text."""
+    groups = near_duplicates.near_duplicates(_by_row(docs)).groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("rows"))
+    groups = store(groups.where("NOT kept OR rows > 1"), "unwanted")
+    single = _join_rows(docs, groups, "left_anti")
+    repeated = groups.where("kept")
+    if repeated.isEmpty():
+        return single
+    key = free_name(docs, "row_key")
+    again = _join_rows(docs, repeated, "left_semi")
+    return single.union(again.withColumn(key, _row_key(again)).dropDuplicates([key]).drop(key))
 
 
 def no_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     items = decontamination.split_answer(read_table(spark, data_dir, "benchmark"))
-    return _without(docs, decontamination.find_leaks(docs, items))
+    leaks = decontamination.find_leaks(_by_row(docs), items).select("doc_id").distinct()
+    return _join_rows(docs, store(leaks, "leaks"), "left_anti")
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
