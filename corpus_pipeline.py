@@ -36,8 +36,9 @@ def _join_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
-    found = language_id.identify_languages(docs, language_id.fit_languages(docs))
-    return found.where("NOT language.rejected").select(docs.columns)
+    column = free_name(docs, "language")
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs), column)
+    return found.where(~F.col(column)["rejected"]).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -30,3 +30,11 @@ def test_rows_without_or_with_shared_ids_are_judged_one_by_one(spark, tmp_path):
     left = corpus_pipeline.no_test_items(spark, docs, str(tmp_path))
     assert left.columns == docs.columns
     assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted([*rows[:8], rows[9], rows[11]], key=str)
+
+
+def test_a_column_named_language_keeps_its_values(spark, tmp_path):
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, sentence(rng, 30), "en", "a", f"own {i}") for i in range(10)], SCHEMA + ", language string")
+    left = corpus_pipeline.known_language(spark, docs, str(tmp_path))
+    assert left.schema == docs.schema
+    assert {(r.doc_id, r.language) for r in left.collect()} == {(i, f"own {i}") for i in range(10)}

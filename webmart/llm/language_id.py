@@ -125,14 +125,14 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAG
     return train(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` with a struct column ``language``: lang_pred, score and rejected.
+def identify_languages(docs: DataFrame, model: LanguageModel | None, column: str = "language") -> DataFrame:
+    """``docs`` with a struct column (``language`` by default): lang_pred, score and rejected.
 
     Whole texts are read. A NULL text and one without a letter get ``und``,
     score 0 and are rejected. Other texts are rejected when the calibrated
     probability of the best language is below one half. Without a model
     (nothing to learn from) they get ``und`` and score 0 but are not rejected. A
-    column named ``language`` is replaced; all others stay.
+    column of the same name is replaced; all others stay.
     """
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if model is None:
@@ -147,10 +147,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
             return pa.StructArray.from_arrays([names, pa.array(found.max(axis=1))], ["lang_pred", "score"])
 
         best = predict("text")
-    docs = docs.withColumn("language", best)
+    docs = docs.withColumn(column, best)
     found = F.struct(
-        F.when(has_letter, F.col("language.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
-        F.when(has_letter, F.col("language.score")).otherwise(0.0).alias("score"),
-        (~has_letter | (F.lit(model is not None) & (F.col("language.score") < REJECT_BELOW))).alias("rejected"),
+        F.when(has_letter, F.col(column)["lang_pred"]).otherwise(UNKNOWN).alias("lang_pred"),
+        F.when(has_letter, F.col(column)["score"]).otherwise(0.0).alias("score"),
+        (~has_letter | (F.lit(model is not None) & (F.col(column)["score"] < REJECT_BELOW))).alias("rejected"),
     )
-    return docs.withColumn("language", found)
+    return docs.withColumn(column, found)
