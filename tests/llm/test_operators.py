@@ -93,6 +93,17 @@ def test_leaks_with_an_edited_or_missing_last_line(spark, docs):
     assert (found[3000].question_overlap, found[3000].answer_overlap) == (1.0, 0.5)
 
 
+def test_leak_scores_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
+    rng = random.Random(10)
+    items = [(i, sentence(rng, 30 + 3 * i), None) for i in range(12)]
+    held = [(i, " ".join([*q.split()[:9], "changed", *q.split()[10:]])) for i, q, _ in items]
+    frames = spark.createDataFrame(held, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, question string, answer string")
+    once = sorted(decontamination.find_leaks(*frames).collect())
+    monkeypatch.setattr(decontamination, "PASS_ITEMS", 4)
+    assert len(once) == 12
+    assert sorted(decontamination.find_leaks(*frames).collect()) == once
+
+
 def test_neighbours_reach_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)

@@ -13,7 +13,7 @@ its runs are there has a lower threshold of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webmart.llm.tables import store
 from webmart.llm.words import SHINGLE_WORDS, find_words, hash_shingles, hash_words, text_runs
 
 THRESHOLD = 0.6
@@ -45,6 +46,21 @@ class Item:
     threshold: float
 
 
+@dataclass
+class Benchmark:
+    """What the weights and passages of all items depend on, however many passes they are searched in."""
+
+    items: int
+    mean_words: float
+    longest: dict[int, int]
+    terms: np.ndarray
+    found: np.ndarray
+
+    def rarity(self, terms: np.ndarray) -> np.ndarray:
+        found = self.found[np.searchsorted(self.terms, terms)]
+        return np.log1p((self.items - found + 0.5) / (found + 0.5))
+
+
 @dataclass
 class Index:
     """Items of similar length, with the largest weight of each term in each block, as a share of the item's threshold."""
@@ -82,28 +98,60 @@ def _least_score(words: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> f
     return float(dealt[: int(np.ceil(len(runs) * OVERLAP))].sum()) - 1e-9
 
 
-def build_indexes(rows: list[tuple[object, str, str]]) -> list[Index]:
+def _length_class(words: int) -> int:
+    """Items of one class differ in length by a factor of four at most, short ones aside."""
+    return max(3, int(np.ceil(np.log2(words) / 2)))
+
+
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct terms of each item (part, question, answer) that is long enough."""
+    for batch in batches:
+        rows = []
+        for part, question, answer in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            words = np.concatenate([_hashes(question or ""), _hashes(answer or "")])
+            if len(words) >= SHINGLE_WORDS:
+                rows.append((part, len(words), _length_class(len(words)), np.unique(words).view(np.int64)))
+        if rows:
+            parts, words, classes, terms = zip(*rows, strict=True)
+            columns = [pa.array(parts, pa.int64()), pa.array(words, pa.int64()), pa.array(classes, pa.int64()), pa.array(terms, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "words", "class", "terms"])
+
+
+def measure_items(items: DataFrame) -> Callable[[int], Benchmark]:
+    """Count over all ``items`` (part, question, answer); the result gives the counts with the terms of one part."""
+    listed = store(items.select("part", "question", "answer").mapInArrow(_list_terms, "part long, words long, class long, terms array<long>"), "item_terms")
+    classes = listed.groupBy("class").agg(F.count("*").alias("items"), F.sum("words").alias("words"), F.max("words").alias("longest")).collect()
+    number = sum(c["items"] for c in classes)
+    mean, longest = sum(c["words"] for c in classes) / max(1, number), {c["class"]: c["longest"] for c in classes}
+    found = store(listed.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("found")), "term_counts")
+
+    def of_part(part: int) -> Benchmark:
+        own = listed.where(F.col("part") == part).select(F.explode("terms").alias("term")).distinct()
+        table = found.join(own, "term").toArrow()
+        terms, counts = table["term"].to_numpy().view(np.uint64), table["found"].to_numpy()
+        order = np.argsort(terms)
+        return Benchmark(number, mean, longest, terms[order], counts[order])
+
+    return of_part
+
+
+def build_indexes(rows: list[tuple[object, str, str]], benchmark: Benchmark) -> list[Index]:
     """Index (item_id, question, answer). Items under five words can't be told from chance and are left out."""
     texts = [(i, _hashes(q or ""), _hashes(a or "")) for i, q, a in rows]
     texts = [(i, q, a) for i, q, a in texts if len(q) + len(a) >= SHINGLE_WORDS]
-    if not texts:
-        return []
-    words = [np.unique(np.concatenate([q, a]), return_counts=True) for _, q, a in texts]
-    terms, found = np.unique(np.concatenate([w for w, _ in words]), return_counts=True)
-    rarity = np.log1p((len(texts) - found + 0.5) / (found + 0.5))
-    mean = np.mean([c.sum() for _, c in words])
     groups: dict[int, list[Item]] = {}
-    for (item_id, q, a), (own, counts) in zip(texts, words, strict=True):
-        length = counts.sum()
-        weights = rarity[np.searchsorted(terms, own)] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean))
-        question, answer = (q, a) if len(a) >= LEAST_ANSWER_WORDS <= len(q) else (np.concatenate([q, a]), a[:0])
-        weights, whole = weights / weights.sum(), np.concatenate([q, a])
+    for item_id, q, a in texts:
+        whole = np.concatenate([q, a])
+        own, counts = np.unique(whole, return_counts=True)
+        weights = benchmark.rarity(own) * counts * (K1 + 1) / (counts + K1 * (1 - B + B * len(whole) / benchmark.mean_words))
+        weights = weights / weights.sum()
+        question, answer = (q, a) if len(a) >= LEAST_ANSWER_WORDS <= len(q) else (whole, a[:0])
         item = Item(item_id, own, weights, _runs(question), _runs(answer), _runs(whole), min(THRESHOLD, _least_score(whole, own, weights)))
-        groups.setdefault(max(3, int(np.ceil(np.log2(length) / 2))), []).append(item)
-    return [_index(g[i : i + INDEX_ITEMS]) for g in groups.values() for i in range(0, len(g), INDEX_ITEMS)]
+        groups.setdefault(_length_class(len(whole)), []).append(item)
+    return [_index(g[i : i + INDEX_ITEMS], benchmark.longest[c]) for c, g in groups.items() for i in range(0, len(g), INDEX_ITEMS)]
 
 
-def _index(items: list[Item]) -> Index:
+def _index(items: list[Item], longest: int) -> Index:
     items = sorted(items, key=lambda item: len(item.terms))
     terms = np.concatenate([item.terms for item in items])
     block = np.repeat(np.arange(len(items)) // BLOCK_ITEMS, [len(item.terms) for item in items])
@@ -113,8 +161,7 @@ def _index(items: list[Item]) -> Index:
     largest = np.zeros(len(places))
     np.maximum.at(largest, posting, np.concatenate([item.weights / item.threshold for item in items]))
     first = np.searchsorted(places, np.arange(len(vocabulary) + 1) * blocks)
-    half = max(len(item.question) + len(item.answer) + 2 * SHINGLE_WORDS for item in items)
-    return Index(items, half, vocabulary, first, places % blocks, largest)
+    return Index(items, longest + 2 * SHINGLE_WORDS, vocabulary, first, places % blocks, largest)
 
 
 def search(index: Index, hashes: np.ndarray, first_word: np.ndarray) -> Iterator[tuple[int, Item, float, float, float]]:
@@ -206,8 +253,13 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     id_type = items.select("item_id").limit(0).toArrow().schema.field(0).type
     passes = -(-items.count() // PASS_ITEMS)
     found = spark.createDataFrame([], schema)
+    if not passes:
+        return found
+    part = F.pmod(F.xxhash64("item_id", "question"), F.lit(passes)).alias("part")
+    items = items.select("item_id", F.lower("question").alias("question"), F.lower("answer").alias("answer"), part)
+    benchmark = measure_items(items)
     for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(passes)) == number)
-        shared = spark.sparkContext.broadcast(build_indexes([tuple(r) for r in part.select("item_id", F.lower("question"), F.lower("answer")).collect()]))
+        own = items.where(F.col("part") == number).select("item_id", "question", "answer").collect()
+        shared = spark.sparkContext.broadcast(build_indexes([tuple(r) for r in own], benchmark(number)))
         found = found.union(rows.mapInArrow(_searcher(shared, id_type), schema))
     return found
