@@ -236,6 +236,15 @@ def test_toxicity_on_unseen_texts(spark, docs, nothing):
     assert toxicity.score_toxicity(docs, empty).where("score = 0").count() == docs.count()
 
 
+def test_every_labelled_source_has_a_quality_rate(spark):
+    rng = random.Random(11)
+    rows = [(i, sentence(rng, 8), "en", f"source {i % 1500}") for i in range(3100)]
+    labels = spark.createDataFrame([(i, rng.randrange(2)) for i in range(3000)], "doc_id long, quality int")
+    model = quality.fit_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), labels)
+    # Every fourth labelled row is kept for calibration, and with it every fourth source.
+    assert {name for kind, name in model.sources if kind == "source"} == {f"source {i}" for i in range(1500) if i % 4 != 3}
+
+
 def test_quality_on_unseen_texts(spark, docs, nothing):
     rng = random.Random(7)
     rows = [(i, sentence(rng, 40) if i % 2 else re.sub(" ", "$$ ", sentence(rng, 40)), "a", "good" if i % 2 else "bad") for i in range(600)]

@@ -28,7 +28,6 @@ ROUNDS = 3
 SURE = 0.95
 BINS = 12
 RIDGE = 3.0
-SOURCES = 1000
 
 
 def text_view(texts: pa.Array) -> np.ndarray:
@@ -158,7 +157,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_P
     prior, fit = answers.mean(), np.flatnonzero(known)[np.arange(known.sum()) % 4 != 3]
     rates = {}
     for kind in ("lang", "source"):
-        stats = found.iloc[fit].groupby(kind)["quality"].agg(["sum", "count"]).nlargest(SOURCES, "count")
+        stats = found.iloc[fit].groupby(kind)["quality"].agg(["sum", "count"])
         rates |= {(kind, name): (r["sum"] + 20 * prior) / (r["count"] + 20) for name, r in stats.iterrows()}
     text = np.stack(found["text"].to_numpy())
     page = np.column_stack([np.stack(found["layout"].to_numpy()), *([rates.get((k, v), prior) for v in found[k]] for k in ("lang", "source"))])
