@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webmart.llm import decontamination, language_id, mixing, near_duplicates, neighbours, quality, sharding, token_counts, toxicity
+from webmart.llm import decontamination, language_id, mixing, near_duplicates, neighbours, periodic_runs, personal_data, phrases, quality, sharding, token_counts, toxicity
 from webmart.session import read_table
 
 SHARDS = 8
@@ -89,3 +89,34 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document by its text, by its page and by both."""
     docs = read_table(spark, data_dir, "documents")
     return quality.score_quality(docs, quality.fit_quality(docs, read_table(spark, data_dir, "labels")))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data: counts and a digest of the pattern finds, and all spans as text."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_consistency(docs))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("spans", lambda s: s["by_pattern"])
+    counts = map(count, personal_data.KINDS)
+    return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """For each of ``docs``, its runs of repeated words: their number, the strongest one, and digests of all and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs).withColumn("best", periodic_runs.strongest_run())
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))

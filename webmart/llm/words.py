@@ -81,6 +81,24 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters:
     return mix((sums[ends] - sums[starts]) * _power("down", pow(BASE, -1, 1 << 64), len(data) + 1)[starts])
 
 
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums of a polynomial whose digits are the values: what any run of them adds is a difference of two sums."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power("up", BASE, len(values)), out=sums[1:])
+    return sums
+
+
+def base_powers(exponents: np.ndarray) -> np.ndarray:
+    """What running sums grow by when their values move so many places on."""
+    return _power("up", BASE, int(exponents.max(initial=0)) + 1)[exponents]
+
+
+def hash_runs(sums: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every run of ``n`` values, from their running sums; equal runs have equal hashes wherever they stand."""
+    count = max(0, len(sums) - n)
+    return (sums[n:] - sums[:count]) * _power("down", pow(BASE, -1, 1 << 64), count)
+
+
 def hash_shingles(hashes: np.ndarray, first_word: np.ndarray, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every run of ``n`` words within a text, and for each text the index of its first run.
 
