@@ -50,7 +50,7 @@ def sessions_by_user(spark, rows):
 
 def check_failures(spark, rows):
     stg = M.stg_events(frame(spark, rows))
-    report = Q.run_checks(stg, M.fct_events(stg), M.fct_sessions(stg), M.dim_traffic_source(stg)).collect()
+    report = Q.run_checks(M.fct_events(stg), M.fct_sessions(stg), M.dim_traffic_source(stg)).collect()
     return {(r["model"], r["column_name"], r["check_name"]): r["failures"] for r in report}
 
 

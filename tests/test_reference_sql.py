@@ -9,8 +9,8 @@ import pytest
 from tests import oracle
 from tests.conftest import sf_dir
 from webmart import jobs
-from webmart.operators import approx, attribution, checks, graph, models, prepare, quality, reports
-from webmart.plans import pipeline
+from webmart.operators import approx, attribution, checks, commerce, graph, models, prepare, quality, reports
+from webmart.plans import erasure, pipeline
 from webmart.sources import storage_sql
 from webmart.streaming import streams
 
@@ -37,6 +37,11 @@ PAIRS = {
     "top_users_by_events": (jobs.top_users_by_events, reports.TOP_USERS_BY_EVENTS_SQL),
     "new_vs_returning_sessions": (jobs.new_vs_returning_sessions, reports.NEW_VS_RETURNING_SESSIONS_SQL),
     "attribution_disagreement": (jobs.attribution_disagreement, reports.ATTRIBUTION_DISAGREEMENT_SQL),
+    "dim_users": (jobs.dim_users, models.DIM_USERS_SQL),
+    "also_viewed_products": (jobs.also_viewed_products, commerce.ALSO_VIEWED_PRODUCTS_SQL),
+    "ad_return_by_campaign": (jobs.ad_return_by_campaign, commerce.AD_RETURN_BY_CAMPAIGN_SQL),
+    "erase_users": (jobs.erase_users, erasure.ERASE_USERS_SQL),
+    "stream_abandoned_carts": (jobs.stream_abandoned_carts, streams.STREAM_ABANDONED_CARTS_SQL),
     "run_checks": (jobs.run_checks, checks.RUN_CHECKS_SQL),
     "check_not_null": (jobs.check_not_null, checks.CHECK_NOT_NULL_SQL),
     "check_unique": (jobs.check_unique, checks.CHECK_UNIQUE_SQL),

@@ -1,11 +1,14 @@
 """Load days into lasting tables, and report from them.
 
     python -m webmart.daily load STORE EVENTS DAY [DAY ...]
+    python -m webmart.daily exports STORE EXPORTS
     python -m webmart.daily report STORE
 
 STORE is a folder on shared storage that keeps the landing, the raw table and
 the marts between runs; EVENTS holds raw events as Parquet. Loading a day again
-replaces it. The exit status is 1 when a check fails, so a scheduler sees it.
+replaces it. EXPORTS has the column exported_at too; each of its exports that
+STORE has not seen yet is one run. The exit status is 1 when a check fails, so a
+scheduler sees it.
 """
 
 from __future__ import annotations
@@ -15,13 +18,11 @@ import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from webmart import schema as S
-from webmart.operators import reports
-from webmart.plans import pipeline
-from webmart.sources import raw_table
-
-RAW_TABLE = "raw_events"
+from webmart.plans import exports, pipeline
+from webmart.sources import files
 
 
 def load_days(spark: SparkSession, store: str, events: DataFrame, days: list[str]) -> DataFrame:
@@ -29,15 +30,15 @@ def load_days(spark: SparkSession, store: str, events: DataFrame, days: list[str
 
     Returns event_date, rows_loaded, checks_failed and marts_built for each day.
     """
-    raw_table.create_raw_table(spark, RAW_TABLE, os.path.join(store, "raw"))
-    names = pipeline.MartNames.under(os.path.join(store, "marts"))
-    return pipeline.run_backfill(spark, days, events, os.path.join(store, "landing"), RAW_TABLE, names)
+    table, names = exports.open_tables(spark, store)
+    return pipeline.run_backfill(spark, days, events, os.path.join(store, "landing"), table, names)
 
 
-def stored_report(spark: SparkSession, store: str) -> DataFrame:
-    """The channel report over the marts under ``store``; raw events are not read."""
-    sessions, sources = (spark.read.parquet(os.path.join(store, "marts", name)) for name in ("fct_sessions", "dim_traffic_source"))
-    return reports.channel_report(sessions, sources)
+def run_new_exports(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame:
+    """Run for the exports that the log of ``store`` lacks; return their log entries."""
+    seen = {r.exported_at for r in exports.run_log(spark, store).collect()} if files.exists(spark, os.path.join(store, "log")) else set()
+    new = [time for time in exports.export_times(rows) if time not in seen]
+    return exports.run_exports(spark, store, rows, new).where(F.col("exported_at").isin(new))
 
 
 def main() -> int:
@@ -47,12 +48,20 @@ def main() -> int:
     load.add_argument("store")
     load.add_argument("events")
     load.add_argument("days", nargs="+", metavar="day")
+    runs = commands.add_parser("exports", help="run once for each new export")
+    runs.add_argument("store")
+    runs.add_argument("exports")
     commands.add_parser("report", help="channel report over the stored marts").add_argument("store")
     args = parser.parse_args()
     spark = SparkSession.builder.appName(f"webmart-daily-{args.command}").getOrCreate()
     if args.command == "report":
-        stored_report(spark, args.store).show(truncate=False)
+        exports.stored_channel_report(spark, args.store).show(truncate=False)
         return 0
+    if args.command == "exports":
+        new = run_new_exports(spark, args.store, spark.read.parquet(args.exports)).collect()
+        for row in new:
+            print(f"{row.exported_at}: {row.rows_loaded} rows, {row.checks_failed} failed checks, marts {'built' if row.marts_built else 'not built'}")
+        return int(any(row.checks_failed for row in new))
     result = load_days(spark, args.store, spark.read.schema(S.RAW_SCHEMA).parquet(args.events), args.days).collect()
     for row in result:
         print(f"{row.event_date}: {row.rows_loaded} rows, {row.checks_failed} failed checks, marts {'built' if row.marts_built else 'not built'}")

@@ -1,7 +1,8 @@
 """Runnable jobs: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` is a folder of Parquet tables named ``<table>.parquet``
-(``landed_events``, ``event_redeliveries``, ``traffic_mix``, ``bot_labels``).
+(``landed_events``, ``event_redeliveries``, ``daily_exports``, ``traffic_mix``,
+``bot_labels``, ``ad_costs``, ``erasure_requests``).
 Jobs that write take a fresh folder under the shared checkpoint root.
 """
 
@@ -17,14 +18,16 @@ from webmart import schema as S
 from webmart.operators import approx as X
 from webmart.operators import attribution as A
 from webmart.operators import checks as Q
+from webmart.operators import commerce as CO
 from webmart.operators import graph as G
 from webmart.operators import learn as L
 from webmart.operators import models as M
 from webmart.operators import prepare as P
 from webmart.operators import quality as QA
 from webmart.operators import reports as R
-from webmart.plans import pipeline
-from webmart.sources import csv_dump, landing, raw_table
+from webmart.plans import erasure, exports, pipeline
+from webmart.sources import csv_dump, dated, landing, raw_table
+from webmart.sources.mart_store import MartStore
 from webmart.streaming import streams as ST
 from webmart.session import ensure_checkpoint_dir, is_folder, new_workspace, read_raw_events, read_redeliveries, read_table, unique_name
 
@@ -32,6 +35,10 @@ from webmart.session import ensure_checkpoint_dir, is_folder, new_workspace, rea
 RELOAD_DAY = dt.date(2025, 3, 11)
 # Site origin used to rebuild page locations from paths.
 SITE_ORIGIN = "https://store.example.net"
+# Files that one batch of a stream takes, so that a backlog is worked off in steps.
+BATCH_FILES = 1000
+# Batches in which events arrive before their landing folder is compacted.
+SLICES = 4
 
 
 class Marts:
@@ -82,6 +89,11 @@ def fct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, marts(spark, data_dir).sessions, "fct_sessions")
 
 
+def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dimension, written as a table and read back."""
+    return _stored(spark, M.dim_users(marts(spark, data_dir).stg), "dim_users")
+
+
 # --- reports ----------------------------------------------------------------
 
 
@@ -184,19 +196,23 @@ def attribution_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.attribution_disagreement(marts(spark, data_dir).stg)
 
 
+def also_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the five products most often viewed in the same session."""
+    return CO.also_viewed_products(marts(spark, data_dir).stg)
+
+
+def ad_return_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advertising cost against sessions and revenue, per date and campaign."""
+    return CO.ad_return_by_campaign(marts(spark, data_dir).sessions, read_table(spark, data_dir, "ad_costs"))
+
+
 # --- checks -----------------------------------------------------------------
 
 
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thirteen checks.
-
-    The session fact and the dimension are each built once (checkpointed to
-    the shared folder) and read by all checks that use them; the event-fact
-    checks need only key columns, which the scan prunes to.
-    """
+    """The thirteen checks, with one pass over the raw rows for each mart."""
     m = marts(spark, data_dir)
-    ensure_checkpoint_dir(spark)
-    return Q.run_checks(m.stg, m.events, m.sessions.checkpoint(), m.dim.checkpoint())
+    return Q.run_checks(m.events, m.sessions, m.dim)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,6 +409,28 @@ def export_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_dump.read_events_csv(spark, path)
 
 
+def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files that a landing stream has left for each date, and report files and rows."""
+    root = os.path.join(new_workspace(spark, "compact"), "landing")
+    # Many small batches: the stream takes the landed rows in slices.
+    pieces = os.path.join(new_workspace(spark, "arrivals"), "events")
+    read_raw_events(spark, data_dir).repartition(SLICES).write.parquet(pieces)
+    ST.land_all(ST.event_stream(spark, pieces, max_files_per_trigger=1), root, os.path.join(new_workspace(spark, "compact"), "checkpoint"))
+    return landing.compact_landing(spark, root)
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users who asked for it from landed events, re-exports and marts; report rows per table and date."""
+    ws, requests, reports = new_workspace(spark, "erasure"), read_table(spark, data_dir, "erasure_requests"), []
+    tables = {"landed_events": (read_raw_events(spark, data_dir), S.RAW_SCHEMA), "event_redeliveries": (read_redeliveries(spark, data_dir), S.REDELIVERY_SCHEMA)}
+    for name, (rows, schema) in tables.items():
+        dated.write_dates(rows, os.path.join(ws, name))
+        report = erasure.erase_users(spark, os.path.join(ws, name), requests, schema)
+        reports.append(report.select(F.lit(name).alias("table_name"), "event_date", "rows_erased", "rows_left"))
+    erasure.rebuild_marts(spark, os.path.join(ws, "landed_events"), MartStore(spark, os.path.join(ws, "marts")))
+    return reports[0].union(reports[1])
+
+
 # --- pipelines --------------------------------------------------------------
 
 
@@ -410,6 +448,28 @@ def run_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.run_daily(spark, RELOAD_DAY, _deliveries(spark, data_dir), os.path.join(ws, "landing"), table, names)
 
 
+def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(S.EXPORT_SCHEMA).parquet(os.path.join(data_dir, "daily_exports.parquet"))
+
+
+def run_daily_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One daily run for each export over lasting tables, and the log of all runs."""
+    return exports.run_exports(spark, new_workspace(spark, "exports"), _exports(spark, data_dir))
+
+
+def stored_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel report from the marts that the daily runs have left, without reading raw events again."""
+    store = new_workspace(spark, "exports")
+    exports.run_exports(spark, store, _exports(spark, data_dir))
+    return exports.stored_channel_report(spark, store)
+
+
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marts built after each export and published only if they pass all checks; the published sets."""
+    store = MartStore(spark, os.path.join(new_workspace(spark, "publish"), "marts"))
+    return exports.publish_exports(spark, store, _exports(spark, data_dir))
+
+
 def incremental_session_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the session fact of the landed rows partitioned by session date,
     merge the re-exports, and rewrite only the partitions of affected sessions."""
@@ -474,8 +534,8 @@ def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = os.path.join(data_dir, "landed_events.parquet")
     if is_folder(spark, folder):
-        return ST.event_stream(spark, folder)
-    return ST.event_stream(spark, data_dir, file_glob="landed_events.parquet")
+        return ST.event_stream(spark, folder, max_files_per_trigger=BATCH_FILES)
+    return ST.event_stream(spark, data_dir, file_glob="landed_events.parquet", max_files_per_trigger=BATCH_FILES)
 
 
 def stream_land_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -528,6 +588,12 @@ def stream_check_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.check_alerts_result(latest)
 
 
+def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live list of sessions that filled a cart and did not buy since."""
+    updates = ST.cart_rollup(_event_stream(spark, data_dir))
+    return ST.abandoned_carts(ST.run_update_log(spark, updates, new_workspace(spark, "stream-carts"), ["user_pseudo_id", "ga_session_id"], ST.CART_VALUES))
+
+
 def stream_burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users sending more than 100 events within a ten-minute window."""
     events = _event_stream(spark, data_dir)

@@ -1,16 +1,16 @@
 """Declared data checks over staging and the marts, and table fingerprints.
 
 Each check returns its offending rows (or their count) and passes when
-there are none. ``run_checks`` evaluates all thirteen: null counts of a
-model come from one aggregation, uniqueness from a partial-aggregated
-group-by, relationships from an anti join against the small dimension.
+there are none. ``run_checks`` evaluates all thirteen with one pass over each
+mart: every row gives the values that the checks look at, and equal values are
+counted together.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webmart import schema as S
@@ -55,66 +55,89 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
-def _null_counts(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    stack = ", ".join(f"'{c}', `{c}`" for c in columns)
-    return row.select(
-        F.lit(model).alias("model"),
-        F.expr(f"stack({len(columns)}, {stack}) as (column_name, failures)"),
-    ).select("model", "column_name", F.lit("not_null").alias("check_name"), "failures")
+# What counts as a failure, by model, column and check.
+STAGING_CHECKS = [("stg_events", column, "not_null") for column in NOT_NULL_COLUMNS] + [("stg_events", "event_name", "accepted_values")]
+MART_CHECKS = [
+    ("fct_events", "event_key", "not_null"), ("fct_events", "event_key", "unique"), ("fct_events", "session_key", "not_null"),
+    ("fct_events", "traffic_source_key", "relationships"),
+    ("fct_sessions", "session_key", "not_null"), ("fct_sessions", "session_key", "unique"), ("fct_sessions", "traffic_source_key", "relationships"),
+    ("dim_traffic_source", "traffic_source_key", "not_null"), ("dim_traffic_source", "traffic_source_key", "unique"),
+]
 
 
-def relationship_failures(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Number of child rows whose non-NULL key is absent from the parent.
+def _token(model: str, column: str, check: str, value: str | None = None) -> Column:
+    """A value to count for one check."""
+    value = F.col(value or column).cast("string")
+    return F.struct(F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), value.alias("value"))
 
-    Child keys are counted first (partial aggregation leaves one row per
-    distinct key), so only that small key table meets the parent.
-    """
-    keys = parent.select(F.col(field).alias(column)).distinct()
-    per_key = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.join(keys, column, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failures"))
 
+def _null_token(model: str, column: str) -> Column:
+    return F.when(F.col(column).isNull(), _token(model, column, "not_null"))
 
-def _failure_row(df: DataFrame, model: str, column: str, check: str) -> DataFrame:
-    return df.select(
-        F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), "failures"
-    )
 
+def _staging_tokens() -> list[Column]:
+    wrong = F.col("event_name").isNotNull() & ~F.col("event_name").isin(*S.ACCEPTED_EVENT_NAMES)
+    return [*(_null_token("stg_events", c) for c in NOT_NULL_COLUMNS), F.when(wrong, _token("stg_events", "event_name", "accepted_values"))]
 
-def _count_check(df: DataFrame, model: str, column: str, check: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), "failures"
-    )
+
+def _event_tokens() -> list[Column]:
+    key = "traffic_source_key"
+    return [_token("fct_events", "event_key", "unique"), _null_token("fct_events", "session_key"), _token("fct_events", key, "relationships")]
+
+
+def _count_tokens(df: DataFrame, tokens: list[Column]) -> DataFrame:
+    """Each token with the number of its rows, in one pass over ``df``."""
+    return df.select(F.explode(F.array_compact(F.array(*tokens))).alias("t")).select("t.*")
+
+
+def _failures(tokens: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
+    """One row per check from the tokens of all models.
+
+    Equal tokens are counted before the shuffle, so a value that very many rows
+    share is no burden. A key without a row of the dimension fails its rows.
+    """
+    per_value = tokens.groupBy("model", "column_name", "check_name", "value").agg(F.count("*").alias("n"))
+    relation = F.col("check_name") == "relationships"
+    parent = (F.col("model") == "dim_traffic_source") & (F.col("check_name") == "unique")
+    # Keys of the facts and of the dimension meet by value; all other tokens stay by themselves.
+    shared = F.when(relation | parent, F.lit("key")).otherwise(F.concat_ws(" ", "model", "column_name", "check_name"))
+    met = per_value.groupBy(shared.alias("place"), "value").agg(F.collect_list(F.struct("model", "column_name", "check_name", "n")).alias("all"))
+    known = F.exists("all", lambda t: t["model"] == "dim_traffic_source")
+    met = met.select("value", known.alias("known"), F.explode("all").alias("t")).select("value", "known", "t.*")
+    missing, check = F.col("value").isNull(), F.col("check_name")
+    found = F.when(missing & check.isin("not_null", "unique"), F.struct(F.lit("not_null").alias("check_name"), F.col("n").alias("failures")))
+    found = found.when(~missing & (check == "unique") & (F.col("n") > 1), F.struct(check, F.lit(1).cast("bigint").alias("failures")))
+    found = found.when(check == "accepted_values", F.struct(check, F.lit(1).cast("bigint").alias("failures")))
+    found = found.when(~missing & relation & ~F.col("known"), F.struct(check, F.col("n").alias("failures")))
+    failed = met.select("model", "column_name", found.alias("f")).where("f IS NOT NULL").groupBy("model", "column_name", "f.check_name").agg(F.sum("f.failures").alias("failures"))
+    listed = tokens.sparkSession.createDataFrame(checks, "model string, column_name string, check_name string")
+    return listed.join(failed, ["model", "column_name", "check_name"], "left").select("model", "column_name", "check_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
 
 
 def staging_checks(stg: DataFrame) -> DataFrame:
     """The four staging checks: three not-null and one accepted-values."""
-    nulls = _null_counts(stg, "stg_events", NOT_NULL_COLUMNS)
-    accepted = _count_check(
-        check_accepted_values(stg, "event_name", S.ACCEPTED_EVENT_NAMES), "stg_events", "event_name", "accepted_values"
-    )
-    return nulls.unionByName(accepted)
+    return _failures(_count_tokens(stg, _staging_tokens()), STAGING_CHECKS)
 
 
-def mart_checks(events: DataFrame, sessions: DataFrame, dim: DataFrame) -> DataFrame:
-    """The nine mart checks."""
+def _mart_tokens(sessions: DataFrame, dim: DataFrame) -> DataFrame:
     key = "traffic_source_key"
-    parts = [
-        _null_counts(events, "fct_events", ["event_key", "session_key"]),
-        _count_check(check_unique(events, "event_key"), "fct_events", "event_key", "unique"),
-        _failure_row(relationship_failures(events, key, dim, key), "fct_events", key, "relationships"),
-        _null_counts(sessions, "fct_sessions", ["session_key"]),
-        _count_check(check_unique(sessions, "session_key"), "fct_sessions", "session_key", "unique"),
-        _failure_row(relationship_failures(sessions, key, dim, key), "fct_sessions", key, "relationships"),
-        _null_counts(dim, "dim_traffic_source", [key]),
-        _count_check(check_unique(dim, key), "dim_traffic_source", key, "unique"),
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def run_checks(stg: DataFrame, events: DataFrame, sessions: DataFrame, dim: DataFrame) -> DataFrame:
-    """All thirteen checks: model, column_name, check_name, failures."""
-    return staging_checks(stg).unionByName(mart_checks(events, sessions, dim))
+    own = _count_tokens(sessions, [_token("fct_sessions", "session_key", "unique"), _token("fct_sessions", key, "relationships")])
+    return own.union(_count_tokens(dim, [_token("dim_traffic_source", key, "unique")]))
+
+
+def mart_checks(events: DataFrame, sessions: DataFrame, dim: DataFrame) -> DataFrame:
+    """The nine mart checks, with one pass over each mart."""
+    return _failures(_count_tokens(events, _event_tokens()).union(_mart_tokens(sessions, dim)), MART_CHECKS)
+
+
+def run_checks(events: DataFrame, sessions: DataFrame, dim: DataFrame) -> DataFrame:
+    """All thirteen checks: model, column_name, check_name, failures.
+
+    The event fact has every staged row, so the staging checks are made on it in
+    the same pass.
+    """
+    tokens = _count_tokens(events, _staging_tokens() + _event_tokens()).union(_mart_tokens(sessions, dim))
+    return _failures(tokens, STAGING_CHECKS + MART_CHECKS)
 
 
 def row_text(df: DataFrame, sep: str = "\u001f") -> "F.Column":

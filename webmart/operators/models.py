@@ -10,7 +10,7 @@ the exchange and a skewed session cannot overload a reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webmart.functions import columns as C
@@ -129,6 +129,32 @@ def fct_sessions(stg: DataFrame) -> DataFrame:
     return finish_sessions(session_aggregates(stg))
 
 
+def dim_users(stg: DataFrame) -> DataFrame:
+    """One row per browser: first and last visit, acquisition source, latest device and country, lifetime value.
+
+    Rows are reduced to sessions first, so a crawler's rows never meet in one task.
+    """
+    at, purchase = F.col("event_timestamp"), C.is_purchase()
+
+    def latest(column: str) -> Column:
+        return F.when(at.isNotNull() & F.col(column).isNotNull(), F.struct((-at).alias("t"), column))
+
+    first = F.when(at.isNotNull(), F.struct(at.alias("t"), "source", "medium", "campaign"))
+    lowest = {"first_us": at, "minus_last_us": -at, "touch": first, "device": latest("device_category"), "land": latest("country")}
+    totals = {"event_count": F.lit(1), "purchases": F.when(purchase, 1).otherwise(0), "revenue": F.when(purchase, F.col("event_value"))}
+    for keys in (["user_pseudo_id", "ga_session_id"], ["user_pseudo_id"]):
+        rows = (stg if len(keys) == 2 else rows).where("user_pseudo_id IS NOT NULL").groupBy(*keys).agg(
+            *(F.min(c).alias(name) for name, c in lowest.items()), *(F.sum(c).alias(name) for name, c in totals.items()), F.count("ga_session_id").alias("sessions")
+        )
+        lowest, totals = ({name: F.col(name) for name in part} for part in (lowest, totals))
+    triple = ["touch.source", "touch.medium", "touch.campaign"]
+    return rows.select(
+        "user_pseudo_id", C.event_time("first_us").alias("first_seen_at"), C.event_time(-F.col("minus_last_us")).alias("last_seen_at"), "sessions",
+        "event_count", F.col("purchases").cast("bigint").alias("purchases"), C.money(F.coalesce("revenue", F.lit(0.0))).alias("revenue"),
+        *triple, C.traffic_source_key(*triple).alias("traffic_source_key"), "device.device_category", "land.country",
+    )
+
+
 def sessions_with_channel(sessions: DataFrame, dim: DataFrame) -> DataFrame:
     """Sessions joined to the dimension on traffic_source_key (inner).
 
@@ -225,6 +251,19 @@ DIM_TRAFFIC_SOURCE_QUERY_SQL = MARTS_CTE_SQL + "SELECT * FROM dim_traffic_source
 FCT_EVENTS_QUERY_SQL = MARTS_CTE_SQL + "SELECT * FROM fct_events"
 FCT_SESSIONS_QUERY_SQL = MARTS_CTE_SQL + "SELECT * FROM fct_sessions"
 
+DIM_USERS_SQL = MARTS_CTE_SQL + """
+SELECT user_pseudo_id, min(event_at) AS first_seen_at, max(event_at) AS last_seen_at, count(DISTINCT ga_session_id) AS sessions,
+       count(*) AS event_count, count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+       round(coalesce(sum(event_value) FILTER (WHERE event_name = 'purchase'), 0.0), 2) AS revenue,
+       touch.source AS source, touch.medium AS medium, touch.campaign AS campaign,
+       md5(touch.source || '-' || touch.medium || '-' || touch.campaign) AS traffic_source_key,
+       (min(struct_pack(t := -event_timestamp, v := device_category)) FILTER (WHERE event_timestamp IS NOT NULL AND device_category IS NOT NULL)).v AS device_category,
+       (min(struct_pack(t := -event_timestamp, v := country)) FILTER (WHERE event_timestamp IS NOT NULL AND country IS NOT NULL)).v AS country
+FROM stg_events JOIN (
+  SELECT user_pseudo_id, min(struct_pack(t := event_timestamp, source := source, medium := medium, campaign := campaign)) FILTER (WHERE event_timestamp IS NOT NULL) AS touch
+  FROM stg_events GROUP BY 1) USING (user_pseudo_id)
+GROUP BY user_pseudo_id, touch"""
+
 __all__ = [
     "stg_events",
     "dim_traffic_source",

@@ -4,7 +4,6 @@ the incremental rebuild of the session fact after re-exported days."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from webmart.operators import checks as Q
 from webmart.operators import models as M
 from webmart.operators import quality
 from webmart.sources import landing, raw_table
+from webmart.sources.mart_store import MartStore
 
 REPORT_SCHEMA = "model string, column_name string, check_name string, failures bigint"
 
@@ -50,22 +50,31 @@ def publish_staging(spark: SparkSession, raw_table_name: str, view: str) -> Data
     return spark.table(view)
 
 
+def mart_frames(stg: DataFrame) -> dict[str, DataFrame]:
+    """The three marts over staging, by name."""
+    return {"fct_events": M.fct_events(stg), "fct_sessions": M.fct_sessions(stg), "dim_traffic_source": M.dim_traffic_source(stg)}
+
+
 def build_marts(spark: SparkSession, raw_table_name: str, names: MartNames) -> DataFrame:
     """Publish staging, check it, and only if it passes rebuild and check the marts.
 
-    Returns one row per check that ran. When a staging check fails the
-    marts keep their previous contents and are not checked.
+    Returns one row per check that ran. When a staging check fails, the marts
+    keep their previous contents and are not checked. The new marts are written
+    aside, and readers switch to all three at once; the names then stand for
+    the new ones.
     """
     stg = publish_staging(spark, raw_table_name, names.stg_view)
-    staging = Q.staging_checks(stg).collect()
-    rows = [tuple(r) for r in staging]
-    if any(r["failures"] > 0 for r in staging):
-        return spark.createDataFrame(rows, REPORT_SCHEMA)
-    raw_table.materialize_table(M.fct_events(stg), names.events, os.path.join(names.location, "fct_events"))
-    raw_table.materialize_table(M.fct_sessions(stg), names.sessions, os.path.join(names.location, "fct_sessions"))
-    raw_table.materialize_table(M.dim_traffic_source(stg), names.dim, os.path.join(names.location, "dim_traffic_source"))
-    marts = Q.mart_checks(spark.table(names.events), spark.table(names.sessions), spark.table(names.dim)).collect()
-    rows += [tuple(r) for r in marts]
+    rows = [tuple(r) for r in Q.staging_checks(stg).collect()]
+    store = MartStore(spark, names.location)
+    passed = not any(failures for *_, failures in rows)
+    if passed:
+        store.publish(store.write(mart_frames(stg)))
+    marts = {mart: store.read(mart) for mart in ("fct_events", "fct_sessions", "dim_traffic_source")}
+    for name, mart in zip((names.events, names.sessions, names.dim), marts.values(), strict=True):
+        if mart is not None:
+            mart.createOrReplaceTempView(name)
+    if passed:
+        rows += [tuple(r) for r in Q.mart_checks(*marts.values()).collect()]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
@@ -142,19 +151,6 @@ def affected_sessions(landed: DataFrame, redeliveries: DataFrame) -> DataFrame:
     return before.unionByName(after).distinct()
 
 
-def incremental_session_rebuild(stored: DataFrame, merged_raw: DataFrame, affected: DataFrame) -> DataFrame:
-    """Stored sessions with every affected session recomputed from all its rows.
-
-    Unaffected sessions are kept as stored; affected ones are rebuilt from
-    the merged raw rows of every date, and those left without rows vanish.
-    Keys match NULL to NULL, as the session fact groups them.
-    """
-    keep = stored.join(affected, _null_safe_keys(stored, affected), "left_anti")
-    rows = merged_raw.join(affected, _null_safe_keys(merged_raw, affected), "left_semi")
-    rebuilt = M.fct_sessions(M.stg_events(rows))
-    return keep.unionByName(rebuilt)
-
-
 def store_sessions(sessions: DataFrame, table: str, location: str) -> None:
     """Store the session fact as a table partitioned by session_date."""
     sessions.hint("rebalance", "session_date").write.mode("overwrite").format("parquet").partitionBy("session_date").option("path", location).saveAsTable(

@@ -28,6 +28,8 @@ REDELIVERY_SCHEMA = T.StructType(
     [T.StructField("delivery_id", T.LongType()), T.StructField("delivered_at", T.TimestampType())]
     + RAW_SCHEMA.fields
 )
+# Daily exports carry their arrival time before the raw columns.
+EXPORT_SCHEMA = T.StructType([T.StructField("exported_at", T.TimestampType()), *RAW_SCHEMA.fields])
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 # Columns stored inside landed files; the date lives in the folder name.
 FILE_COLUMNS = [c for c in RAW_COLUMNS if c != "event_date"]

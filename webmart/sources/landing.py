@@ -12,8 +12,10 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from webmart import schema as S
+from webmart.sources import dated
 
 
 def parse_day(day: str | dt.date) -> dt.date:
@@ -22,19 +24,8 @@ def parse_day(day: str | dt.date) -> dt.date:
 
 
 def write_days(events: DataFrame, root: str) -> None:
-    """Write raw events under ``root``, replacing only the dates they carry.
-
-    Rows are brought together by date first, and large dates are split again,
-    so the number of files follows the data and not tasks times dates.
-    """
-    (
-        events.select(*S.RAW_COLUMNS)
-        .hint("rebalance", "event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(root)
-    )
+    """Write raw events under ``root``, replacing only the dates they carry."""
+    dated.write_dates(events.select(*S.RAW_COLUMNS), root)
 
 
 def land_event_days(events: DataFrame, root: str) -> None:
@@ -54,7 +45,29 @@ def scan_landing(spark: SparkSession, root: str) -> DataFrame:
     ``event_date`` is parsed from the folder names; a declared column missing
     from a file reads as NULL and extra file columns are ignored.
     """
-    return spark.read.schema(S.RAW_SCHEMA).parquet(root)
+    return dated.read_dates(spark, root)
+
+
+def compact_landing(spark: SparkSession, root: str, file_bytes: int = dated.FILE_BYTES) -> DataFrame:
+    """Merge the files of each day into as few as ``file_bytes`` allows.
+
+    Days that are compact already keep their files. Returns event_date,
+    row_count, files_before and files_after. Meant to run between batches of a
+    landing stream, not during one.
+    """
+    dated.finish_rewrites(spark, root)
+    before = dated.count_files(spark, root)
+    # A file of half the size is full enough; so the next run finds nothing to do.
+    crowded = {
+        day: dated.files_for(size, file_bytes) for day, (number, size) in before.items()
+        if number > dated.files_for(size, file_bytes) and size < number * file_bytes / 2
+    }
+    if crowded:
+        dated.replace_dates(dated.read_dates(spark, root), root, crowded)
+    after = dated.count_files(spark, root)
+    counts = spark.createDataFrame([(day, before[day][0], after[day][0]) for day in before], "event_date date, files_before bigint, files_after bigint")
+    rows = scan_landing(spark, root).groupBy("event_date").agg(F.count("*").alias("row_count"))
+    return counts.join(rows, "event_date", "left").select("event_date", F.coalesce("row_count", F.lit(0)).alias("row_count"), "files_before", "files_after")
 
 
 def day_path(root: str, day: str | dt.date) -> str:

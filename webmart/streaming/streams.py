@@ -13,6 +13,7 @@ is bounded by the number of keys (dates, channels, hours, sessions).
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from webmart import schema as S
 from webmart.functions import columns as C
 from webmart.operators import models as M
+from webmart.sources import files, landing
 
 
 def event_stream(
@@ -118,6 +120,30 @@ def check_alerts(events: DataFrame) -> DataFrame:
     )
 
 
+def cart_rollup(events: DataFrame) -> DataFrame:
+    """Running cart and purchase times per session."""
+    name, at = F.col("event_name"), F.col("event_timestamp")
+    known = F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull() & at.isNotNull()
+    rows = events.where(known & name.isin("add_to_cart", "begin_checkout", "purchase"))
+    return rows.groupBy("user_pseudo_id", "ga_session_id").agg(
+        F.max(F.when(name == "add_to_cart", at)).alias("last_cart_us"),
+        F.count_if(name == "add_to_cart").alias("cart_adds"),
+        F.max(F.when(name == "purchase", at)).alias("last_purchase_us"),
+        F.count_if(name == "begin_checkout").alias("checkouts"),
+    )
+
+
+CART_VALUES = ["last_cart_us", "cart_adds", "last_purchase_us", "checkouts"]
+
+
+def abandoned_carts(latest: DataFrame) -> DataFrame:
+    """Sessions with something in the cart and no purchase since. A purchase that arrives late takes its session off the list."""
+    bought = F.coalesce(F.col("last_purchase_us") >= F.col("last_cart_us"), F.lit(False))
+    return latest.where(F.col("last_cart_us").isNotNull() & ~bought).select(
+        "user_pseudo_id", "ga_session_id", C.event_time("last_cart_us").alias("last_cart_at"), "cart_adds", (F.col("checkouts") > 0).alias("reached_checkout")
+    )
+
+
 BURST_WINDOW = "10 minutes"
 BURST_THRESHOLD = 100
 
@@ -136,21 +162,35 @@ def burst_counts(events: DataFrame) -> DataFrame:
 # --- jobs: run a stream to the end of its input and read the result ---------
 
 
+def _landing_writer(landing_root: str, stream: str) -> Callable[[DataFrame, int], None]:
+    """Land one batch: write its files aside, then move them to their dates under names of their own.
+
+    A batch that is run again after a stop finds its files written and moves
+    those that are left, so no row is lost or stored twice.
+    """
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark, aside = batch.sparkSession, os.path.join(landing_root, "_batches", f"{stream}-{batch_id}")
+        if not files.exists(spark, os.path.join(aside, "_SUCCESS")):
+            batch.select(*S.RAW_COLUMNS).hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(aside)
+        for day in files.list_names(spark, aside):
+            if day.startswith("event_date="):
+                files.make_folder(spark, os.path.join(landing_root, day))
+                for name in files.list_names(spark, os.path.join(aside, day)):
+                    files.move(spark, os.path.join(aside, day, name), os.path.join(landing_root, day, f"{stream}-{batch_id}-{name}"))
+
+    return land
+
+
 def land_stream(events: DataFrame, landing_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append arriving events to the date-partitioned landing folder.
+    """Append arriving events to the date-partitioned landing folder, each row once.
 
-    The file sink commits each batch's files in its own log, so a replayed
-    batch after a restart is not stored twice and readers of the folder
-    see only committed files.
+    Each batch brings its rows together by date, so it leaves one file a date,
+    or more for a large one. The folder is a plain one, which other jobs can
+    read, reload and compact.
     """
-    writer = (
-        events.select(*S.RAW_COLUMNS)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", landing_root)
-        .partitionBy("event_date")
-        .outputMode("append")
-    )
+    stream = f"stream{zlib.crc32(checkpoint.encode()):08x}"
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_landing_writer(landing_root, stream))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -159,12 +199,16 @@ def land_stream(events: DataFrame, landing_root: str, checkpoint: str, available
 def dedup_stream(events: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Emit each distinct raw row once, the first time it arrives.
 
-    The key is the whole row (NULL equal to NULL), so state holds one
-    entry per distinct row; no watermark, because a repeat may come at any
-    time. The file sink's commit log keeps emitted rows unique across restarts.
+    State holds a 32-byte digest of every distinct row and not the row itself;
+    there is no watermark, because a repeat may come at any time. The digest
+    covers all columns, with NULL apart from every text. The file sink's commit
+    log keeps emitted rows unique across restarts.
     """
+    whole = F.to_json(F.struct(*S.RAW_COLUMNS), {"ignoreNullFields": "false"})
     writer = (
-        events.dropDuplicates(S.RAW_COLUMNS)
+        events.withColumn("row_digest", F.unhex(F.sha2(whole, 256)))
+        .dropDuplicates(["row_digest"])
+        .select(*S.RAW_COLUMNS)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", out)
@@ -182,10 +226,15 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream failed: {error}")
 
 
+def land_all(events: DataFrame, landing_root: str, checkpoint: str) -> None:
+    """Land everything that has arrived so far."""
+    _run(land_stream(events, landing_root, checkpoint))
+
+
 def run_land(spark: SparkSession, events: DataFrame, workspace: str) -> DataFrame:
     root = os.path.join(workspace, "landing")
-    _run(land_stream(events, root, os.path.join(workspace, "checkpoint")))
-    return spark.read.schema(S.RAW_SCHEMA).parquet(root)
+    land_all(events, root, os.path.join(workspace, "checkpoint"))
+    return landing.scan_landing(spark, root)
 
 
 def run_dedup(spark: SparkSession, events: DataFrame, workspace: str) -> DataFrame:
@@ -278,3 +327,14 @@ GROUP BY 1, 2 HAVING count(*) > 100"""
 STREAM_DEDUP_EVENTS_SQL = "SELECT DISTINCT * FROM landed_events"
 
 STREAM_LAND_EVENTS_SQL = "SELECT * FROM landed_events"
+
+STREAM_ABANDONED_CARTS_SQL = """
+SELECT user_pseudo_id, ga_session_id, make_timestamp(last_cart) AS last_cart_at, cart_adds, reached_checkout
+FROM (
+  SELECT user_pseudo_id, ga_session_id, max(event_timestamp) FILTER (WHERE event_name = 'add_to_cart') AS last_cart,
+         count(*) FILTER (WHERE event_name = 'add_to_cart') AS cart_adds,
+         max(event_timestamp) FILTER (WHERE event_name = 'purchase') AS last_purchase,
+         count(*) FILTER (WHERE event_name = 'begin_checkout') > 0 AS reached_checkout
+  FROM landed_events WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL AND event_timestamp IS NOT NULL
+  GROUP BY 1, 2)
+WHERE last_cart IS NOT NULL AND (last_purchase IS NULL OR last_purchase < last_cart)"""
