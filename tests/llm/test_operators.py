@@ -14,7 +14,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from webmart.llm import chat, decontamination, language_id, mixing, near_duplicates, neighbours, quality, sharding, token_counts, toxicity
+from webmart.llm import chat, decontamination, language_id, mixing, near_duplicates, neighbours, quality, samples, sharding, token_counts, toxicity
 
 DOC_SCHEMA = "doc_id long, text string, lang string, source string, `mix` int, `features` string"
 SYLLABLES = {"a": "ba be bi bo bu da de di".split(), "b": "xyl qor zent wix plog yrr".split()}
@@ -93,6 +93,16 @@ def test_leaks_with_an_edited_or_missing_last_line(spark, docs):
     assert (found[3000].question_overlap, found[3000].answer_overlap) == (1.0, 0.5)
 
 
+def test_a_short_answer_may_stand_apart_from_its_question(spark, docs):
+    rng = random.Random(12)
+    items = [(i, sentence(rng, 12 + i, "b") + " ?", sentence(rng, 1 + i, "b")) for i in range(8)]
+    held = [(4000 + i, f"{sentence(rng, 30)} {q}\nAnswer: it is {a}. {sentence(rng, 30)}", None, None, 1, "x") for i, q, a in items]
+    held += [(5000 + i, f"{sentence(rng, 30)} {q}\nAnswer: nobody knows {sentence(rng, 30)}", None, None, 1, "x") for i, q, a in items[:2]]
+    frame = spark.createDataFrame([(i, q, f"{a}.") for i, q, a in items], "item_id int, question string, answer string")
+    found = {(r.doc_id, r.item_id): (r.question_overlap, r.answer_overlap) for r in decontamination.find_leaks(docs.union(spark.createDataFrame(held, docs.schema)), frame).collect()}
+    assert found == {(4000 + i, i): (1.0, 1.0) for i in range(8)} | {(5000 + i, i): (1.0, 0.0) for i in range(2)}
+
+
 def test_leak_scores_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
     rng = random.Random(10)
     items = [(i, sentence(rng, 30 + 3 * i), None) for i in range(12)]
@@ -208,6 +218,16 @@ def test_languages_on_unseen_texts(spark, docs, nothing):
     assert not language_id.identify_languages(docs.where("doc_id > 2"), None).where("language.rejected").count()
 
 
+def test_languages_of_long_texts_and_rare_ones_are_learned(spark):
+    rng = random.Random(13)
+    rows = [(i, sentence(rng, 20_000 if i % 2 else 30, "ab"[i % 2]), "ab"[i % 2]) for i in range(60)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = language_id.identify_languages(spark.createDataFrame([(0, sentence(rng, 9)), (1, sentence(rng, 9, "b"))], "doc_id long, text string"), model)
+    assert [r.language.lang_pred for r in found.orderBy("doc_id").collect()] == ["a", "b"]
+    many = spark.createDataFrame([(i, "text", f"language {i % 1100}") for i in range(2200)], "doc_id long, text string, lang string")
+    assert samples.sample_every_label(many, "lang", 1500, ["doc_id"]).select("lang").distinct().count() == 1100
+
+
 def test_long_texts_score_like_their_parts():
     rng = np.random.default_rng(1)
     model = language_id.LanguageModel(["x", "y"], rng.normal(size=(1 << language_id.BUCKET_BITS, 2)), np.zeros(2))

@@ -6,8 +6,9 @@ all its words are there. The index keeps, for each term, its largest weight in
 every block of items. As in block-max WAND, only blocks whose largest weights
 could reach the threshold are scored; here the test is made for many passages
 at once. All items above the threshold are then verified on the passage: most
-five-word runs of the whole item, or of both its question and its answer, must
-be there. An item whose score could stay below the threshold although enough of
+five-word runs of question and answer must be there. A run never crosses from
+the question into the answer, as documents often have words between the two. An
+item whose score could stay below the threshold although enough of
 its runs are there has a lower threshold of its own.
 """
 
@@ -30,8 +31,6 @@ BLOCK_ITEMS = 4
 INDEX_ITEMS = 1000
 # Items that one pass over the documents looks for; their indexes take about 1 KB each.
 PASS_ITEMS = 50_000
-# A shorter answer has too few runs of its own and is judged with the question.
-LEAST_ANSWER_WORDS = 12
 K1, B = 1.2, 0.75
 
 
@@ -40,11 +39,15 @@ class Item:
     item_id: object
     terms: np.ndarray
     weights: np.ndarray
-    question: np.ndarray
-    answer: np.ndarray
-    whole: np.ndarray
+    # The runs of question and answer, with the number of words in a run.
+    parts: list[tuple[np.ndarray, int]]
     threshold: float
 
+    def overlaps(self, words: np.ndarray) -> tuple[float, float, float]:
+        """The shares of the question's, the answer's and all runs that a passage holds; 1 for a part without words."""
+        found = [_found(runs, _runs(words, size)) for runs, size in self.parts]
+        return *(float(part.mean()) if len(part) else 1.0 for part in found), float(np.concatenate(found).mean())
+
 
 @dataclass
 class Benchmark:
@@ -79,23 +82,28 @@ def _hashes(text: str) -> np.ndarray:
     return hash_words(data, starts, ends)
 
 
-def _runs(hashes: np.ndarray) -> np.ndarray:
-    return np.unique(hash_shingles(hashes, np.array([0, len(hashes)]))[0])
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    return np.unique(hash_shingles(hashes, np.array([0, len(hashes)]), size)[0])
 
 
-def _least_score(words: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> float:
+def _least_score(parts: list[np.ndarray], terms: np.ndarray, weights: np.ndarray) -> float:
     """A score that every text reaches that holds enough runs of an item.
 
     A missing term takes all runs with it that it stands in. So its weight is
     dealt out over these runs, and the text lacks at most the weight of the
     heaviest runs that may be missing.
     """
-    hashes = hash_shingles(words, np.array([0, len(words)]))[0]
-    runs, run = np.unique(hashes, return_inverse=True)
-    places = np.searchsorted(terms, np.lib.stride_tricks.sliding_window_view(words, SHINGLE_WORDS))
-    run, term = np.divmod(np.unique(run[:, None] * len(terms) + places), len(terms))
+    places, count = [], 0
+    for words in parts:
+        size = min(SHINGLE_WORDS, len(words))
+        if size:
+            runs, run = np.unique(hash_shingles(words, np.array([0, len(words)]), size)[0], return_inverse=True)
+            term = np.searchsorted(terms, np.lib.stride_tricks.sliding_window_view(words, size))
+            places.append(((run + count)[:, None] * len(terms) + term).ravel())
+            count += len(runs)
+    run, term = np.divmod(np.unique(np.concatenate(places)), len(terms))
     dealt = np.sort(np.bincount(run, (weights / np.bincount(term, minlength=len(terms)))[term]))
-    return float(dealt[: int(np.ceil(len(runs) * OVERLAP))].sum()) - 1e-9
+    return float(dealt[: int(np.ceil(count * OVERLAP))].sum()) - 1e-9
 
 
 def _length_class(words: int) -> int:
@@ -145,8 +153,10 @@ def build_indexes(rows: list[tuple[object, str, str]], benchmark: Benchmark) ->
         own, counts = np.unique(whole, return_counts=True)
         weights = benchmark.rarity(own) * counts * (K1 + 1) / (counts + K1 * (1 - B + B * len(whole) / benchmark.mean_words))
         weights = weights / weights.sum()
-        question, answer = (q, a) if len(a) >= LEAST_ANSWER_WORDS <= len(q) else (whole, a[:0])
-        item = Item(item_id, own, weights, _runs(question), _runs(answer), _runs(whole), min(THRESHOLD, _least_score(whole, own, weights)))
+        # A question of a few common words proves nothing by itself, so its answer must follow at once.
+        parts = [q, a] if len(q) >= SHINGLE_WORDS else [whole, a[:0]]
+        runs = [(_runs(part, size), size) for part in parts for size in [min(SHINGLE_WORDS, max(1, len(part)))]]
+        item = Item(item_id, own, weights, runs, min(THRESHOLD, _least_score(parts, own, weights)))
         groups.setdefault(_length_class(len(whole)), []).append(item)
     return [_index(g[i : i + INDEX_ITEMS], benchmark.longest[c]) for c, g in groups.items() for i in range(0, len(g), INDEX_ITEMS)]
 
@@ -196,9 +206,8 @@ def search(index: Index, hashes: np.ndarray, first_word: np.ndarray) -> Iterator
             if score >= item.threshold:
                 owner = int(np.searchsorted(first_passage, number, "right")) - 1
                 start = first_word[owner] + (number - first_passage[owner]) * index.half
-                runs = _runs(hashes[start : min(start + 2 * index.half, first_word[owner + 1])])
-                question, answer, whole = (float(_found(part, runs).mean()) if len(part) else 1.0 for part in (item.question, item.answer, item.whole))
-                if max(min(question, answer), whole) >= OVERLAP:
+                question, answer, whole = item.overlaps(hashes[start : min(start + 2 * index.half, first_word[owner + 1])])
+                if whole >= OVERLAP:
                     yield owner, item, float(score), question, answer
 
 
@@ -240,8 +249,11 @@ def split_answer(items: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Every pair of a document (doc_id, text) and a test item (item_id, question, answer) that it holds.
 
-    Returns doc_id, item_id, score, question_overlap and answer_overlap; a
-    document without a leak has no row. NULL and empty texts hold nothing, a
+    Returns doc_id, item_id, score, question_overlap and answer_overlap, the
+    shares of their runs that are there; a document without a leak has no row. A
+    question counts without its answer if that is short. An item without an
+    answer, or with a question under five words, is judged as one text and has
+    answer_overlap 1. NULL and empty texts hold nothing, a
     NULL question or answer counts as empty, and other columns are ignored.
     Repeated documents each give their rows, repeated items too. Without
     documents or items the result is empty. More items than one pass takes are

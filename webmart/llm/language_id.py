@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webmart.llm.samples import sample_labels
+from webmart.llm.samples import sample_every_label
 from webmart.llm.words import LOWER, SPACE, text_runs
 
 UNKNOWN = "und"
 ROWS_PER_LANGUAGE = 1500
-LONGEST_EXAMPLE = 100_000
+# Characters of a text that are trained on; of a longer text, a piece from somewhere inside.
+EXAMPLE_CHARS = 2000
 BUCKET_BITS = 16
 SIZES = (2, 3, 4)
 DIMENSIONS = 16
@@ -114,14 +115,17 @@ def train(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
     return model
 
 
-def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel | None:
+def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, example_chars: int = EXAMPLE_CHARS) -> LanguageModel | None:
     """Train on about ``rows_per_language`` texts of each language; None without any.
 
-    ``labelled`` has doc_id, text and lang. Rows without text or language, and
-    texts over 100,000 bytes, are not trained on.
+    ``labelled`` has doc_id, text and lang; rows without text or language teach
+    nothing. Every language is learned, however rare it is and however long its
+    texts are. At most ``example_chars`` characters of each text reach the driver.
     """
-    rows = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & (F.octet_length("text").between(1, LONGEST_EXAMPLE)))
-    sample = sample_labels(rows, "lang", rows_per_language).toPandas().sort_values(["doc_id", "text"], kind="stable")
+    rows = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text <> ''")
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - example_chars, F.lit(0)) + 1) + 1
+    pieces = sample_every_label(rows, "lang", rows_per_language, ["doc_id", "text"]).withColumn("text", F.substring("text", start.cast("int"), F.lit(example_chars)))
+    sample = pieces.toPandas().sort_values(["doc_id", "text"], kind="stable")
     return train(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
 
 

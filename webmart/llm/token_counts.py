@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from webmart.llm.tables import store
 from webmart.llm.words import EXACT, hash_words, text_runs
 
 SPACE_MARK = "▁"
@@ -29,6 +30,8 @@ FREQUENT = 100_000
 # Of each task, and of each run of text in it, so many pre-tokens stand for election.
 TASK_FREQUENT = 20_000
 RUN_FREQUENT = 2_000
+# Steps of the histogram of counts for each doubling.
+COUNT_STEPS = 8
 FREQUENT_BITS = 18
 CACHE_BITS = 20
 
@@ -138,11 +141,19 @@ def _task_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def frequent_lengths(texts: DataFrame, counter: TokenCounter) -> LengthTable:
     """Token counts of about the most frequent pre-tokens of all texts.
 
-    They only decide what is looked up and what is encoded, never a count.
+    They only decide what is looked up and what is encoded, never a count. At most
+    100,000 words reach the driver, however many tasks there are.
     """
     table = LengthTable(FREQUENT_BITS)
-    counted = texts.mapInArrow(_task_frequent, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = [bytes(r.word) for r in counted.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()][::-1]
+    counted = store(texts.mapInArrow(_task_frequent, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "frequent_words")
+    # A histogram of the counts says from which count on the words fit into the table.
+    least, room = None, FREQUENT
+    for step in counted.groupBy(F.floor(COUNT_STEPS * F.log2("n")).alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("least")).orderBy(F.desc("step")).collect():
+        room -= step["words"]
+        if room < 0:
+            break
+        least = step["least"]
+    words = [bytes(r.word) for r in counted.where(F.col("n") >= least).orderBy("n", "word").collect()] if least else []
     if words:
         data, ends = np.frombuffer(b"".join(words), np.uint8), np.cumsum([len(w) for w in words])
         table.put(hash_words(data, np.concatenate([[0], ends[:-1]]), ends, EXACT), counter.lengths([w.decode() for w in words]))
