@@ -12,6 +12,11 @@ form groups. The steps:
 3. Nodes that share a prefix but are still in different groups are compared
    in full. Regions of one group are skipped, so a large family of copies
    does not cost its square.
+4. A region can be crowded with different texts that share a long passage. A
+   deeper prefix would lose links there. Instead, such texts are compared only
+   if they share one of their rarest runs: two sets that overlap by 75 percent
+   must, and a passage that all have is not rare. So the work grows with the
+   texts and not with their square, and no link is lost.
 
 Candidates are confirmed on the full sets. A pair at exactly 75 percent is
 proposed with probability 0.998, closer pairs with more.
@@ -40,6 +45,10 @@ ORDER_DEPTH = 8
 NEXT = 2
 # Signatures of sets at 75 percent differ in 32 of 256 bits on average; four standard deviations more are let through.
 MAX_BITS = 54
+# A region of more nodes than this is crowded.
+CROWD = 100
+# Runs are counted in so many slots to see which are rare; any order that all texts share gives whole results.
+SLOT_BITS = 18
 MINHASH_LONGS = HASHES // 64
 PARITY_BITS = 512
 
@@ -97,6 +106,30 @@ def _shingle_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many sets of a task have a run in each slot."""
+    total = np.zeros(1 << SLOT_BITS, np.int64)
+    for batch in batches:
+        for shingles in shingle_sets(batch.column(1)):
+            total += np.bincount((shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=len(total))
+    some = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["slot", "found"])
+
+
+def _rarest_runs(counts):
+    """The rarest runs of each set, as many as it can't lack in a set that overlaps enough."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = []
+            for shingles in shingle_sets(batch.column(1)):
+                order = np.lexsort((shingles, counts.value[(shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]))
+                runs.append(shingles[order][: len(shingles) - -(-len(shingles) * PERCENT // 100) + 1].view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, pa.list_(pa.int64()))], ["node", "runs"])
+
+    return choose
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair each row of a sorted partition with the next ones."""
     tail = None
@@ -133,12 +166,16 @@ def _ordered(a: str, b: str) -> list[F.Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _read_texts(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """A text (node, text) of each wanted node, or several equal ones."""
+    wanted = store(nodes.join(wanted, "node").select("node", "doc_id", "text_key"), "wanted")
+    return docs.alias("d").join(hint_small(wanted).alias("w"), F.expr("d.text_key = w.text_key AND d.doc_id <=> w.doc_id")).select("node", "text")
+
+
 def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets overlap enough."""
     pairs = store(pairs.distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = store(nodes.join(wanted, "node").select("node", "doc_id", "text_key"), "wanted")
-    texts = docs.alias("d").join(hint_small(wanted).alias("w"), F.expr("d.text_key = w.text_key AND d.doc_id <=> w.doc_id")).select("node", "text")
+    texts = _read_texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, docs)
     sets = store(texts.mapInArrow(_shingle_arrays, "node binary, shingles array<long>").dropDuplicates(["node"]), "sets")
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -153,25 +190,43 @@ def _sorted_candidates(nodes: DataFrame) -> DataFrame:
     return pairs.where("a <> b").where(_alike("bits_a", "bits_b", "n_a", "n_b")).select(_ordered("a", "b"))
 
 
-def _split_region_candidates(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs that share a signature prefix but no group yet.
+def _split_regions(rows: DataFrame) -> DataFrame:
+    """Regions that hold more than one group, with their size and the group that is largest overall."""
+    split = rows.groupBy("region").agg(
+        F.max(F.struct("members", "root")).getField("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")
+    )
+    return store(split.where("low <> high").select("region", "main", "size"), "split_regions")
 
-    In each region the group that is largest overall stays on one side of the
-    join; only members of the other groups are compared with everyone.
-    """
-    placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = roots.groupBy("root").agg(F.count("*").alias("members"))
-    placed = placed.join(sizes, "root", "left")
-    rows = store(placed.select(F.explode("regions").alias("region"), "node", "root", F.coalesce("members", F.lit(1)).alias("members"), "n", "bits"), "regions")
-    split = rows.groupBy("region").agg(F.max(F.struct("members", "root")).getField("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
-    split = store(split.where("low <> high").select("region", "main"), "split_regions")
+
+def _pairs_in_regions(rows: DataFrame, split: DataFrame) -> DataFrame:
+    """Pairs of different groups. The main group stays on one side; only members of the others are compared with everyone."""
     rows = rows.join(hint_small(split), "region")
     others = rows.where("root <> main").select("region", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
     everyone = rows.select("region", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
     return others.join(everyone, "region").where("root_a <> root_b").where(_alike("bits_a", "bits_b", "n_a", "n_b")).select(_ordered("a", "b"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def _split_region_candidates(nodes: DataFrame, roots: DataFrame, docs: DataFrame, crowd: int) -> DataFrame:
+    """Pairs that share a signature prefix, or in crowded regions a rare run, but no group yet."""
+    placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = roots.groupBy("root").agg(F.count("*").alias("members"))
+    placed = placed.join(sizes, "root", "left")
+    rows = store(placed.select(F.explode("regions").alias("region"), "node", "root", F.coalesce("members", F.lit(1)).alias("members"), "n", "bits"), "regions")
+    split = _split_regions(rows)
+    pairs, crowded = _pairs_in_regions(rows, split.where(F.col("size") <= crowd)), split.where(F.col("size") > crowd)
+    if crowded.isEmpty():
+        return pairs
+    inside = store(rows.join(hint_small(crowded), "region").select("node", "root", "members", "n", "bits").dropDuplicates(["node"]), "crowded")
+    texts = store(_read_texts(inside.select("node"), nodes, docs).dropDuplicates(["node"]), "crowded_texts")
+    table = texts.mapInArrow(_count_slots, "slot long, found long").groupBy("slot").agg(F.sum("found").alias("found")).toArrow()
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counts[table["slot"].to_numpy()] = table["found"].to_numpy()
+    runs = texts.mapInArrow(_rarest_runs(docs.sparkSession.sparkContext.broadcast(counts)), "node binary, runs array<long>")
+    by_run = store(runs.select("node", F.explode("runs").alias("region")).join(inside, "node"), "rare_runs")
+    return pairs.union(_pairs_in_regions(by_run, _split_regions(by_run)))
+
+
+def near_duplicates(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Group documents (columns ``doc_id``, ``text``) whose texts are nearly the same.
 
     Returns one row per input row: doc_id, n_shingles, component_id (the
@@ -190,7 +245,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     near = store(_confirm(_sorted_candidates(nodes), nodes, docs), "links")
     roots = connected_components(near)
-    rest = _confirm(_split_region_candidates(nodes, roots), nodes, docs)
+    rest = _confirm(_split_region_candidates(nodes, roots, docs, crowd), nodes, docs)
     roots = connected_components(near.union(rest))
 
     grouped = described.select("doc_id", F.col("n").alias("n_shingles"), "node").join(hint_small(roots), "node", "left")
