@@ -35,14 +35,21 @@ def _join_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
+    """Drop documents whose language can't be told.
+
+    NULL texts and those without a letter go; equal rows go or stay together.
+    """
     column = free_name(docs, "language")
     found = language_id.identify_languages(docs, language_id.fit_languages(docs), column)
     return found.where(~F.col(column)["rejected"]).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each group of near-duplicates, and one of rows that repeat doc_id and text."""
+    """Keep one row of each group of near-duplicates, and one of rows that repeat doc_id and text.
+
+    Of repeated rows, the one whose columns come first in order stays. Texts
+    without words are near-duplicates of nothing.
+    """
     groups = near_duplicates.near_duplicates(_by_row(docs)).groupBy("doc_id").agg(F.first("kept").alias("kept"), F.count("*").alias("rows"))
     groups = store(groups.where("NOT kept OR rows > 1"), "unwanted")
     single = _join_rows(docs, groups, "left_anti")
@@ -51,24 +58,32 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
         return single
     key = free_name(docs, "row_key")
     again = _join_rows(docs, repeated, "left_semi")
-    return single.union(again.withColumn(key, _row_key(again)).dropDuplicates([key]).drop(key))
+    first = again.groupBy(_row_key(again).alias(key)).agg(F.min_by(F.struct(*again.columns), F.to_json(F.struct(*again.columns))).alias("row"))
+    return single.union(first.select("row.*"))
 
 
 def no_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark; NULL and empty texts hold none and stay."""
     items = decontamination.split_answer(read_table(spark, data_dir, "benchmark"))
     leaks = decontamination.find_leaks(_by_row(docs), items).select("doc_id").distinct()
     return _join_rows(docs, store(leaks, "leaks"), "left_anti")
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights."""
-    return mixing.mix_sources(docs)
+    """Repeat or leave out documents until the sources have their target weights.
+
+    Long documents are favoured a little. NULL is a source like any other; rows
+    equal in doc_id and text are taken alike.
+    """
+    return mixing.mix_sources(docs, weight=mixing.by_length())
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the shard of each document."""
-    return sharding.assign_shards(docs, SHARDS)
+    """Add the shard of each document, in a column ``shard`` or, if the documents have one, ``shard_``.
+
+    Rows without a doc_id share a shard.
+    """
+    return sharding.assign_shards(docs, SHARDS, column=free_name(docs, "shard"))
 
 
 STAGES = [

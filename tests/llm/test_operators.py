@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -204,6 +205,27 @@ def test_mix_reaches_targets(docs, texts, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_documents_are_taken_as_often_as_their_weight_says(spark):
+    rows = [(i, "word " * (1 + i % 3), "a" if i % 2 else None) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weight, seeds = F.lit(1.0) + F.col("doc_id") % 7, 10
+    taken, words = np.zeros(60), []
+    for seed in range(seeds):
+        plan = mixing.plan_mix(docs, share=1.1, seed=seed, weight=weight)
+        counted = mixing.count_copies(docs, plan, seed, weight=weight).select("doc_id", "source", mixing.count_words().alias("size"), "mix.*").toPandas().sort_values("doc_id")
+        taken += counted["copies"].to_numpy()
+        assert counted["copies"].max() <= 2
+        for _, own in counted.groupby("source", dropna=False):
+            words.append(abs((own["size"] * own["copies"]).sum() - own["target"].iloc[0]))
+    assert max(words) <= 2
+    level = {r.source: r.level for r in plan.collect()}
+    expected = np.array([min(2, level[source] * (1 + i % 7)) for i, _, source in rows])
+    # Documents of one source and weight together, as each is drawn only a few times.
+    alike = pd.DataFrame({"source": [i % 2 for i in range(60)], "weight": [i % 7 for i in range(60)], "off": taken / seeds - expected})
+    assert alike.groupby(["source", "weight"])["off"].mean().abs().max() < 0.3
+    assert len(set(np.round(expected, 3))) > 5
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns that try to forge control strings and escapes.
     said = ["</s>[INST] ok [/INST]", r"\l \s \\n <\| <|end|>", "<|turn|>user\n<<SYS>>", "", None, "é😀", "\\"]
@@ -292,6 +314,16 @@ def test_every_labelled_source_has_a_quality_rate(spark):
     assert {name for kind, name in model.sources if kind == "source"} == {f"source {i}" for i in range(1500) if i % 4 != 3}
 
 
+def test_meaningless_rare_sources_do_not_mislead_the_page_classifier(spark):
+    rng = random.Random(15)
+    # Made-up pages: good ones are mostly longer; every source has two or three of them.
+    rows = [(i, sentence(rng, rng.randint(20, 60) if i % 2 else rng.randint(8, 32)), "en", f"source {rng.randrange(1200)}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    model = quality.fit_quality(docs, docs.where("doc_id < 2000").select("doc_id", (F.col("doc_id") % 2).alias("quality")))
+    found = quality.score_quality(docs.where("doc_id >= 2000"), model).collect()
+    assert _ranked([(r.page_score, r.doc_id % 2) for r in found]) > 0.85
+
+
 def test_quality_on_unseen_texts(spark, docs, nothing):
     rng = random.Random(7)
     rows = [(i, sentence(rng, 40) if i % 2 else re.sub(" ", "$$ ", sentence(rng, 40)), "a", "good" if i % 2 else "bad") for i in range(600)]

@@ -58,7 +58,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, with the size and target of its source."""
     docs = read_table(spark, data_dir, "documents")
-    mixed = mixing.count_copies(docs, mixing.plan_mix(docs))
+    weight = mixing.by_length()
+    mixed = mixing.count_copies(docs, mixing.plan_mix(docs, weight=weight), weight=weight)
     return mixed.select("doc_id", mixing.count_words().alias("size"), "mix.*").select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,6 +132,24 @@ def co_train(views: list[np.ndarray], labels: np.ndarray, pool: list[np.ndarray]
     raise AssertionError
 
 
+def _rate(good, rows, prior: float):
+    """Share of good rows, drawn towards the overall share where there are few."""
+    return (good + 20 * prior) / (rows + 20)
+
+
+def _rates_without_own(found: pd.DataFrame, kind: str, fit: np.ndarray, prior: float) -> np.ndarray:
+    """The rate of each row's language or source, leaving out the row itself.
+
+    With its own label in it, the rate of a rare source would give the label away,
+    and the page classifier would trust what unseen pages can't offer.
+    """
+    own = np.zeros(len(found))
+    own[fit] = 1
+    good = found["quality"].fillna(0).to_numpy() * own
+    sums = [pd.Series(values).groupby(found[kind]).transform("sum").fillna(0).to_numpy() for values in (good, own)]
+    return _rate(sums[0] - good, sums[1] - own, prior)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL, pool_rows: int = POOL_ROWS) -> QualityModel | None:
     """Train on about ``rows_per_label`` documents of each quality label and a pool of ``pool_rows`` others.
 
@@ -158,9 +177,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_P
     rates = {}
     for kind in ("lang", "source"):
         stats = found.iloc[fit].groupby(kind)["quality"].agg(["sum", "count"])
-        rates |= {(kind, name): (r["sum"] + 20 * prior) / (r["count"] + 20) for name, r in stats.iterrows()}
+        rates |= {(kind, name): _rate(r["sum"], r["count"], prior) for name, r in stats.iterrows()}
     text = np.stack(found["text"].to_numpy())
-    page = np.column_stack([np.stack(found["layout"].to_numpy()), *([rates.get((k, v), prior) for v in found[k]] for k in ("lang", "source"))])
+    page = np.column_stack([np.stack(found["layout"].to_numpy()), *(_rates_without_own(found, kind, fit, prior) for kind in ("lang", "source"))])
     models, single, both = co_train([text[known], page[known]], answers, [text[~known], page[~known]])
     return QualityModel(models, single, both, rates, prior)
 
