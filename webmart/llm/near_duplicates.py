@@ -45,7 +45,7 @@ ORDER_DEPTH = 8
 NEXT = 2
 # Signatures of sets at 75 percent differ in 32 of 256 bits on average; four standard deviations more are let through.
 MAX_BITS = 54
-# A region of more nodes than this is crowded.
+# A region of more groups than this is crowded. One large group with few others around it is not.
 CROWD = 100
 # Runs are counted in so many slots to see which are rare; any order that all texts share gives whole results.
 SLOT_BITS = 18
@@ -191,11 +191,11 @@ def _sorted_candidates(nodes: DataFrame) -> DataFrame:
 
 
 def _split_regions(rows: DataFrame) -> DataFrame:
-    """Regions that hold more than one group, with their size and the group that is largest overall."""
+    """Regions that hold more than one group, with about how many, and the group that is largest overall."""
     split = rows.groupBy("region").agg(
-        F.max(F.struct("members", "root")).getField("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")
+        F.max(F.struct("members", "root")).getField("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"), F.approx_count_distinct("root").alias("groups")
     )
-    return store(split.where("low <> high").select("region", "main", "size"), "split_regions")
+    return store(split.where("low <> high").select("region", "main", "groups"), "split_regions")
 
 
 def _pairs_in_regions(rows: DataFrame, split: DataFrame) -> DataFrame:
@@ -213,7 +213,7 @@ def _split_region_candidates(nodes: DataFrame, roots: DataFrame, docs: DataFrame
     placed = placed.join(sizes, "root", "left")
     rows = store(placed.select(F.explode("regions").alias("region"), "node", "root", F.coalesce("members", F.lit(1)).alias("members"), "n", "bits"), "regions")
     split = _split_regions(rows)
-    pairs, crowded = _pairs_in_regions(rows, split.where(F.col("size") <= crowd)), split.where(F.col("size") > crowd)
+    pairs, crowded = _pairs_in_regions(rows, split.where(F.col("groups") <= crowd)), split.where(F.col("groups") > crowd)
     if crowded.isEmpty():
         return pairs
     inside = store(rows.join(hint_small(crowded), "region").select("node", "root", "members", "n", "bits").dropDuplicates(["node"]), "crowded")
