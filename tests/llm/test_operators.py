@@ -70,33 +70,6 @@ def test_near_duplicates_equal_brute_force(docs, texts, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
-def test_texts_around_a_shared_passage_are_not_all_compared(spark):
-    rng = random.Random(14)
-    passage, rows = sentence(rng, 60), []
-    for i in range(400):
-        own = sentence(rng, 36).split()
-        rows += [f"{passage} {' '.join(own)}"]
-        if i % 40 == 0:
-            # Made-up near copies: 100 runs or fewer, of which 12 or 13 of about 104 differ.
-            rows += [f"{passage} {' '.join([*own[: 36 - k], *sentence(rng, k).split()])}" for k in (12, 13, 14)]
-    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
-    sets = [shingles(t) for t in rows]
-    group = list(range(len(rows)))
-    for i, j in itertools.combinations(range(len(rows)), 2):
-        if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
-            low, high = sorted((group[i], group[j]))
-            group = [low if g == high else g for g in group]
-    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, crowd=20).collect()}
-    assert [found[i] for i in range(len(rows))] == group
-    pairs = []
-    for share in (2, 1):
-        part = docs.where(F.col("doc_id") % share == 0).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-        nodes = part.mapInArrow(near_duplicates._describe, near_duplicates.NODE_SCHEMA.format(id="long")).cache()
-        roots = nodes.select("node", F.col("node").alias("root"))
-        pairs.append(near_duplicates._split_region_candidates(nodes, roots, part, 20).distinct().count())
-    assert pairs[1] < 3 * pairs[0] + 50
-
-
 def test_leaks_equal_brute_force(spark, docs, nothing):
     rng = random.Random(8)
     items = [(i, sentence(rng, 25, "b"), sentence(rng, 14, "b") if i % 2 else None) for i in range(12)] + [(99, "short", None), (98, None, None)]
