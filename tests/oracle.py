@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["landed_events", "event_redeliveries", "traffic_mix", "bot_labels", "daily_exports", "ad_costs", "erasure_requests"]
+TABLES = ["landed_events", "event_redeliveries", "traffic_mix", "bot_labels", "daily_exports", "ad_costs", "erasure_requests", "logins", "experiment_exposures", "nested_exports"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

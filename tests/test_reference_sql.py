@@ -9,7 +9,7 @@ import pytest
 from tests import oracle
 from tests.conftest import sf_dir
 from webmart import jobs
-from webmart.operators import approx, attribution, checks, commerce, graph, models, prepare, quality, reports
+from webmart.operators import approx, attribution, checks, commerce, experiments, graph, models, people, prepare, quality, repair, reports
 from webmart.plans import erasure, pipeline
 from webmart.sources import storage_sql
 from webmart.streaming import streams
@@ -40,6 +40,9 @@ PAIRS = {
     "dim_users": (jobs.dim_users, models.DIM_USERS_SQL),
     "also_viewed_products": (jobs.also_viewed_products, commerce.ALSO_VIEWED_PRODUCTS_SQL),
     "ad_return_by_campaign": (jobs.ad_return_by_campaign, commerce.AD_RETURN_BY_CAMPAIGN_SQL),
+    "stitch_users": (jobs.stitch_users, people.STITCH_USERS_SQL),
+    "experiment_results": (jobs.experiment_results, experiments.EXPERIMENT_RESULTS_SQL),
+    "repair_session_ids": (jobs.repair_session_ids, repair.REPAIR_SESSION_IDS_SQL),
     "erase_users": (jobs.erase_users, erasure.ERASE_USERS_SQL),
     "stream_abandoned_carts": (jobs.stream_abandoned_carts, streams.STREAM_ABANDONED_CARTS_SQL),
     "run_checks": (jobs.run_checks, checks.RUN_CHECKS_SQL),

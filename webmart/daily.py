@@ -1,14 +1,14 @@
 """Load days into lasting tables, and report from them.
 
-    python -m webmart.daily load STORE EVENTS DAY [DAY ...]
+    python -m webmart.daily load [--nested] STORE EVENTS DAY [DAY ...]
     python -m webmart.daily exports STORE EXPORTS
     python -m webmart.daily report STORE
 
 STORE is a folder on shared storage that keeps the landing, the raw table and
-the marts between runs; EVENTS holds raw events as Parquet. Loading a day again
-replaces it. EXPORTS has the column exported_at too; each of its exports that
-STORE has not seen yet is one run. The exit status is 1 when a check fails, so a
-scheduler sees it.
+the marts between runs. EVENTS holds raw events as Parquet, with --nested in the
+tracker's native format. Loading a day again replaces it. EXPORTS has the column
+exported_at too; each of its exports that STORE has not seen yet is one run. The
+exit status is 1 when a check fails, so a scheduler sees it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from webmart import schema as S
 from webmart.plans import exports, pipeline
-from webmart.sources import files
+from webmart.sources import files, nested_exports
 
 
 def load_days(spark: SparkSession, store: str, events: DataFrame, days: list[str]) -> DataFrame:
@@ -45,6 +45,7 @@ def main() -> int:
     parser = argparse.ArgumentParser(prog="python -m webmart.daily", description="Load days into lasting tables, and report from them.")
     commands = parser.add_subparsers(dest="command", required=True)
     load = commands.add_parser("load", help="replace days and rebuild the marts")
+    load.add_argument("--nested", action="store_true", help="events are in the tracker's native nested format")
     load.add_argument("store")
     load.add_argument("events")
     load.add_argument("days", nargs="+", metavar="day")
@@ -62,7 +63,8 @@ def main() -> int:
         for row in new:
             print(f"{row.exported_at}: {row.rows_loaded} rows, {row.checks_failed} failed checks, marts {'built' if row.marts_built else 'not built'}")
         return int(any(row.checks_failed for row in new))
-    result = load_days(spark, args.store, spark.read.schema(S.RAW_SCHEMA).parquet(args.events), args.days).collect()
+    events = nested_exports.raw_events(spark.read.parquet(args.events)) if args.nested else spark.read.schema(S.RAW_SCHEMA).parquet(args.events)
+    result = load_days(spark, args.store, events, args.days).collect()
     for row in result:
         print(f"{row.event_date}: {row.rows_loaded} rows, {row.checks_failed} failed checks, marts {'built' if row.marts_built else 'not built'}")
     return int(any(row.checks_failed for row in result))

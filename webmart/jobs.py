@@ -2,7 +2,8 @@
 
 ``data_dir`` is a folder of Parquet tables named ``<table>.parquet``
 (``landed_events``, ``event_redeliveries``, ``daily_exports``, ``traffic_mix``,
-``bot_labels``, ``ad_costs``, ``erasure_requests``).
+``bot_labels``, ``ad_costs``, ``erasure_requests``, ``logins``,
+``experiment_exposures``, ``nested_exports``).
 Jobs that write take a fresh folder under the shared checkpoint root.
 """
 
@@ -19,14 +20,17 @@ from webmart.operators import approx as X
 from webmart.operators import attribution as A
 from webmart.operators import checks as Q
 from webmart.operators import commerce as CO
+from webmart.operators import experiments as E
 from webmart.operators import graph as G
 from webmart.operators import learn as L
 from webmart.operators import models as M
+from webmart.operators import people
 from webmart.operators import prepare as P
 from webmart.operators import quality as QA
+from webmart.operators import repair
 from webmart.operators import reports as R
 from webmart.plans import erasure, exports, pipeline
-from webmart.sources import csv_dump, dated, landing, raw_table
+from webmart.sources import csv_dump, dated, landing, nested_exports, raw_table
 from webmart.sources.mart_store import MartStore
 from webmart.streaming import streams as ST
 from webmart.session import ensure_checkpoint_dir, is_folder, new_workspace, read_raw_events, read_redeliveries, read_table, unique_name
@@ -94,6 +98,12 @@ def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, M.dim_users(marts(spark, data_dir).stg), "dim_users")
 
 
+def stitch_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each browser id, written as a table and read back."""
+    people_of_browsers = people.stitch_users(read_raw_events(spark, data_dir), read_table(spark, data_dir, "logins"))
+    return _stored(spark, people_of_browsers, "stitch_users")
+
+
 # --- reports ----------------------------------------------------------------
 
 
@@ -240,6 +250,16 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.select("event_key", "session_key", "traffic_source_key", "event_date")
 
 
+def experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion and revenue after exposure for each variant of each A/B test."""
+    return E.experiment_results(marts(spark, data_dir).stg, read_table(spark, data_dir, "experiment_exposures"))
+
+
+def repair_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw events with lost session ids taken from the user's nearest event."""
+    return repair.repair_session_ids(read_raw_events(spark, data_dir))
+
+
 def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and order-free content digest of the landed rows."""
     return Q.table_fingerprint(read_raw_events(spark, data_dir))
@@ -344,6 +364,13 @@ def land_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.scan_landing(spark, root)
 
 
+def import_nested_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten exports in the tracker's nested format, land them by date and read the folder back."""
+    root = os.path.join(new_workspace(spark, "nested"), "events")
+    landing.land_event_days(nested_exports.raw_events(read_table(spark, data_dir, "nested_exports")), root)
+    return landing.scan_landing(spark, root)
+
+
 def scan_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all raw events, then read the whole landing folder with the declared schema."""
     root = os.path.join(new_workspace(spark, "landing"), "events")
