@@ -46,6 +46,9 @@ def last_touch_attribution(sessions: DataFrame, dim: DataFrame) -> DataFrame:
         "revenue",
     )
     s = s.withColumn("non_direct", F.when(F.col("channel_group") != F.lit("direct"), F.col("channel_group")))
+    # The scan reads the sessions twice; without this they would be built twice.
+    ensure_checkpoint_dir(s.sparkSession)
+    s = s.checkpoint()
     scanned = with_last_non_null(
         s, ["user_pseudo_id"], "start_us", ["start_us", "no_sid", "ga_session_id"], "non_direct", "last_non_direct"
     )

@@ -137,21 +137,10 @@ def redelivery_diff(landed: DataFrame, redeliveries: DataFrame) -> DataFrame:
     """Per re-exported date: landed vs latest delivered rows as multisets."""
     chosen = latest_deliveries(redeliveries)
     dates = F.broadcast(chosen.select("event_date"))
-    old = (
-        landed.join(dates, "event_date", "left_semi").groupBy(*S.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n_old"))
-    )
-    new = (
-        latest_delivery_rows(redeliveries)
-        .groupBy(*S.RAW_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n_new"))
-        .select(*[F.col(c).alias(f"new_{c}") for c in S.RAW_COLUMNS], "n_new")
-    )
-    cond = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in S.RAW_COLUMNS]
-    both = old.join(new, cond, "full_outer").select(
-        F.coalesce(F.col("event_date"), F.col("new_event_date")).alias("event_date"),
-        F.coalesce("n_old", F.lit(0)).alias("n_old"),
-        F.coalesce("n_new", F.lit(0)).alias("n_new"),
-    )
+    old = landed.join(dates, "event_date", "left_semi").select(*S.RAW_COLUMNS, F.lit(1).alias("old"), F.lit(0).alias("new"))
+    new = latest_delivery_rows(redeliveries).select("*", F.lit(0).alias("old"), F.lit(1).alias("new"))
+    # One grouping of both sides counts the copies of each row on either.
+    both = old.unionByName(new).groupBy(*S.RAW_COLUMNS).agg(F.sum("old").alias("n_old"), F.sum("new").alias("n_new"))
     per_date = both.groupBy("event_date").agg(
         F.sum("n_old").cast("bigint").alias("landed_rows"),
         F.sum("n_new").cast("bigint").alias("delivered_rows"),
