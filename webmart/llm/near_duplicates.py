@@ -12,9 +12,12 @@ form groups. The steps:
 3. Nodes that share a prefix but are still in different groups are compared
    in full. Regions of one group are skipped, so a large family of copies
    does not cost its square.
+4. Where a region is crowded, as around a passage that many different texts
+   share, its nodes are placed anew by longer prefixes, in more trees, until
+   few enough are left together.
 
 Candidates are confirmed on the full sets. A pair at exactly 75 percent is
-proposed with probability 0.998, closer pairs with more.
+proposed with probability 0.998 (0.99 in crowded regions), closer pairs with more.
 """
 
 from __future__ import annotations
@@ -35,6 +38,10 @@ PERCENT = 75
 HASHES = 256
 TREES = 16
 PREFIX = 4
+# Longer prefixes for crowded regions, and how many trees they need to find as many pairs.
+DEEPER = ((8, 80), (12, 240))
+# A region is crowded when more nodes than this lie outside its main group.
+CROWDED = 15
 SORTED_ORDERS = 4
 ORDER_DEPTH = 8
 NEXT = 2
@@ -47,7 +54,7 @@ _RANDOM = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64)).astype(np.uint32)
 MULTIPLY, ADD = _RANDOM[:HASHES] | np.uint32(1), _RANDOM[HASHES:]
 TREE_SEEDS = mix(np.arange(TREES, dtype=np.uint64))
 
-NODE_SCHEMA = "doc_id {id}, text_key long, n long, node binary, bits array<long>, regions array<long>, orders array<binary>"
+NODE_SCHEMA = "doc_id {id}, text_key long, n long, node binary, bits array<long>, regions array<long>, orders array<binary>, low binary"
 
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
@@ -68,11 +75,11 @@ def sketch(shingles: np.ndarray, low: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, nodes, bits, regions, orders = [], [], [], [], []
+        sizes, nodes, bits, regions, orders, lows = [], [], [], [], [], []
         for shingles in shingle_sets(batch.column(2)):
             sizes.append(len(shingles))
             if not len(shingles):
-                for column in (nodes, bits, regions, orders):
+                for column in (nodes, bits, regions, orders, lows):
                     column.append(None)
                 continue
             low = minhash(shingles)
@@ -84,10 +91,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits.append(sketch(shingles, low))
             regions.append(region.view(np.int64))
             orders.append([bytes([t]) + (trees[t, :ORDER_DEPTH] >> np.uint32(16)).astype(">u2").tobytes() for t in range(SORTED_ORDERS)])
+            # One byte of each value is enough to tell them apart in longer prefixes.
+            lows.append(((low * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(bits, pa.list_(pa.int64())),
-             pa.array(regions, pa.list_(pa.int64())), pa.array(orders, pa.list_(pa.binary()))],
-            ["doc_id", "text_key", "n", "node", "bits", "regions", "orders"],
+             pa.array(regions, pa.list_(pa.int64())), pa.array(orders, pa.list_(pa.binary())), pa.array(lows, pa.binary())],
+            ["doc_id", "text_key", "n", "node", "bits", "regions", "orders", "low"],
         )
 
 
@@ -153,22 +162,54 @@ def _sorted_candidates(nodes: DataFrame) -> DataFrame:
     return pairs.where("a <> b").where(_alike("bits_a", "bits_b", "n_a", "n_b")).select(_ordered("a", "b"))
 
 
-def _split_region_candidates(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs that share a signature prefix but no group yet.
+def _deeper_regions(nodes: DataFrame, depth: int, trees: int) -> DataFrame:
+    """Place nodes by prefixes of ``depth`` values in each of ``trees`` trees."""
+    values = np.random.default_rng(depth).permuted(np.tile(np.arange(HASHES), (trees, 1)), axis=1)[:, :depth]
+    seeds = mix(np.arange(trees, dtype=np.uint64) + np.uint64(depth * HASHES))
 
-    In each region the group that is largest overall stays on one side of the
-    join; only members of the other groups are compared with everyone.
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, HASHES).astype(np.uint64)
+            region = np.broadcast_to(seeds, (len(low), trees))
+            for k in range(depth):
+                region = mix(region + low[:, values[:, k]])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(region.view(np.int64)), pa.list_(pa.int64()))], ["node", "regions"])
+
+    return nodes.select("node", "low").mapInArrow(place, "node binary, regions array<long>")
+
+
+def _pairs_within(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs of one region and different groups.
+
+    The group that is largest overall stays on one side of the join; only
+    members of the other groups are compared with everyone.
     """
-    placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = roots.groupBy("root").agg(F.count("*").alias("members"))
-    placed = placed.join(sizes, "root", "left")
-    rows = store(placed.select(F.explode("regions").alias("region"), "node", "root", F.coalesce("members", F.lit(1)).alias("members"), "n", "bits"), "regions")
-    split = rows.groupBy("region").agg(F.max(F.struct("members", "root")).getField("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
-    split = store(split.where("low <> high").select("region", "main"), "split_regions")
-    rows = rows.join(hint_small(split), "region")
+    rows = rows.join(nodes.select("node", "n", "bits"), "node")
     others = rows.where("root <> main").select("region", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
     everyone = rows.select("region", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
-    return others.join(everyone, "region").where("root_a <> root_b").where(_alike("bits_a", "bits_b", "n_a", "n_b")).select(_ordered("a", "b"))
+    return others.join(everyone, "region").where("root_a <> root_b")
+
+
+def _split_region_pairs(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs that share a signature prefix but no group yet, with the prefix as long as the region needs."""
+    sizes = roots.groupBy("root").agg(F.count("*").alias("members"))
+    groups = nodes.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    groups = store(groups.join(sizes, "root", "left").select("node", "root", F.coalesce("members", F.lit(1)).alias("members")), "groups")
+    placed, pairs = nodes.select("node", "regions"), None
+    for deeper in (*DEEPER, None):
+        rows = store(placed.join(groups, "node").select(F.explode("regions").alias("region"), "node", "root", "members"), "regions")
+        split = rows.groupBy("region").agg(F.max(F.struct("members", "root")).getField("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
+        split = store(split.where("low <> high").select("region", "main"), "split_regions")
+        rows = store(rows.join(hint_small(split), "region"), "split_rows")
+        crowded = rows.where("root <> main").groupBy("region").count().where(F.col("count") > CROWDED).select("region")
+        crowded = store(crowded if deeper else crowded.limit(0), "crowded_regions")
+        found = _pairs_within(rows.join(hint_small(crowded), "region", "left_anti"), nodes)
+        pairs = found if pairs is None else pairs.union(found)
+        if crowded.isEmpty():
+            return pairs
+        again = rows.join(hint_small(crowded), "region", "left_semi").select("node").distinct()
+        placed = _deeper_regions(nodes.join(again, "node"), *deeper)
+    return pairs
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -185,12 +226,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     described = store(docs.mapInArrow(_describe, NODE_SCHEMA.format(id=docs.schema["doc_id"].dataType.simpleString())), "signatures")
     texts = F.min(F.struct("doc_id", "text_key")).alias("text")
-    nodes = described.where("node IS NOT NULL").groupBy("node").agg(texts, *(F.first(c).alias(c) for c in ("n", "bits", "regions", "orders")))
-    nodes = store(nodes.select("node", "text.*", "n", "bits", "regions", "orders"), "nodes")
+    nodes = described.where("node IS NOT NULL").groupBy("node").agg(texts, *(F.first(c).alias(c) for c in ("n", "bits", "regions", "orders", "low")))
+    nodes = store(nodes.select("node", "text.*", "n", "bits", "regions", "orders", "low"), "nodes")
 
     near = store(_confirm(_sorted_candidates(nodes), nodes, docs), "links")
     roots = connected_components(near)
-    rest = _confirm(_split_region_candidates(nodes, roots), nodes, docs)
+    rest = _split_region_pairs(nodes, roots).where(_alike("bits_a", "bits_b", "n_a", "n_b")).select(_ordered("a", "b"))
+    rest = _confirm(rest, nodes, docs)
     roots = connected_components(near.union(rest))
 
     grouped = described.select("doc_id", F.col("n").alias("n_shingles"), "node").join(hint_small(roots), "node", "left")
