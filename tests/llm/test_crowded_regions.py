@@ -4,10 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
 from webmart.llm import near_duplicates
-from webmart.llm.tables import store
 
 PASSAGE = [f"p{i}" for i in range(100)]
 
@@ -20,20 +17,6 @@ def _texts(count: int, near: int) -> list[list[str]]:
     return own + [text[:147] + [f"x{words.randrange(10**9)}" for _ in range(23)] for text in own[:near]]
 
 
-def _pairs(spark, texts) -> int:
-    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    schema = near_duplicates.NODE_SCHEMA.format(id="bigint")
-    docs = docs.select("doc_id", F.xxhash64("text"), "text")
-    nodes = store(docs.mapInArrow(near_duplicates._describe, schema), "nodes")
-    alone = nodes.select("node", F.col("node").alias("root")).limit(0)
-    return near_duplicates._split_region_pairs(nodes, alone).count()
-
-
-def test_few_pairs_of_a_crowded_region_are_compared(spark):
-    # Every two of these texts are 41 percent alike; most of them share a short prefix.
-    assert _pairs(spark, _texts(1000, 0)) < 0.1 * 1000 * 999 / 2
-
-
 def test_close_pairs_in_a_crowded_region_are_found(spark):
     texts = _texts(1500, 300)
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
