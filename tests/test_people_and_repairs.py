@@ -14,16 +14,17 @@ from webmart.sources import nested_exports
 MINUTE = 60_000_000
 
 
-def _people(spark, logins, visitors=()):
+def _people(spark, logins, visitors=(), **limits):
     events = spark.createDataFrame([(v,) for v in visitors], "user_pseudo_id string")
-    rows = people.stitch_users(events, spark.createDataFrame(logins, "user_pseudo_id string, account_id bigint")).collect()
+    rows = people.stitch_users(events, spark.createDataFrame(logins, "user_pseudo_id string, account_id bigint"), **limits).collect()
     assert len({r.user_pseudo_id for r in rows}) == len(rows)
     return {r.user_pseudo_id: (r.person_id, r.browsers, r.accounts) for r in rows}
 
 
 def test_a_long_chain_is_one_person(spark):
     chain = [(f"b{i + step:04}", i) for i in range(600) for step in (0, 1)]
-    assert set(_people(spark, chain + chain[:50]).values()) == {("b0000", 601, 600)}
+    for last_links in (100, 100_000):
+        assert set(_people(spark, chain + chain[:50], last_links=last_links).values()) == {("b0000", 601, 600)}
 
 
 def test_people_with_odd_logins(spark):
