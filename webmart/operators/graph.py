@@ -59,34 +59,33 @@ def page_rank(
     """
     ensure_checkpoint_dir(spark)
     transitions = transitions.checkpoint()
-    nodes = (
-        transitions.select(F.col("from_page").alias("page"))
-        .unionByName(transitions.select(F.col("to_page").alias("page")))
-        .distinct()
-        .checkpoint()
-    )
-    edges = transitions.where(F.col("from_page") != F.col("to_page"))
-    out_weight = edges.groupBy("from_page").agg(F.sum("transitions").alias("out"))
-    links = (
-        edges.join(out_weight, "from_page")
-        .select(F.col("from_page").alias("src"), F.col("to_page").alias("dst"), (F.col("transitions") / F.col("out")).alias("w"))
+    pages = transitions.select(F.col("from_page").alias("page")).union(transitions.select("to_page")).distinct()
+    # The steps shuffle short numbers; page texts come back at the end.
+    nodes = pages.select("page", F.monotonically_increasing_id().alias("id")).checkpoint()
+    edges = (
+        transitions.where(F.col("from_page") != F.col("to_page"))
+        .join(nodes.toDF("from_page", "src"), "from_page")
+        .join(nodes.toDF("to_page", "dst"), "to_page")
+        .select("src", "dst", "transitions")
         .checkpoint()
     )
+    out_weight = edges.groupBy("src").agg(F.sum("transitions").alias("out"))
+    links = edges.join(out_weight, "src").select("src", "dst", (F.col("transitions") / F.col("out")).alias("w")).checkpoint()
     # Only pages with in-links change; a page without in-links keeps x = 1.
-    x = links.select(F.col("dst").alias("page")).distinct().select("page", F.lit(1.0).alias("x")).checkpoint()
+    x = links.select(F.col("dst").alias("id")).distinct().select("id", F.lit(1.0).alias("x")).checkpoint()
     done, last_change = 0, None
     while done < max_iterations:
         prev = x
         for _ in range(min(CHECK_EVERY, max_iterations - done)):
             x = (
-                links.join(x.select(F.col("page").alias("src"), "x"), "src", "left")
-                .groupBy(F.col("dst").alias("page"))
+                links.join(x.select(F.col("id").alias("src"), "x"), "src", "left")
+                .groupBy(F.col("dst").alias("id"))
                 .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.coalesce("x", F.lit(1.0)) * F.col("w"))).alias("x"))
             )
             done += 1
         x = x.checkpoint()
         stats = (
-            x.join(prev.select("page", F.col("x").alias("before")), "page", "left")
+            x.join(prev.select("id", F.col("x").alias("before")), "id", "left")
             .select((F.col("x") - F.coalesce("before", F.lit(1.0))).alias("step"), "x")
             .agg(F.sum(F.abs("step")).alias("l1"), F.max(F.abs("step") / F.col("x")).alias("rel"))
             .collect()[0]
@@ -100,7 +99,7 @@ def page_rank(
         last_change = change
     else:
         raise RuntimeError(f"ranks still change after {max_iterations} steps; allow more or lower the damping")
-    x = nodes.join(x, "page", "left").select("page", F.coalesce("x", F.lit(1.0)).alias("x"))
+    x = nodes.join(x, "id", "left").select("page", F.coalesce("x", F.lit(1.0)).alias("x"))
     total = x.agg(F.sum("x")).collect()[0][0]
     return x.select(F.col("page").alias("page_location"), (F.col("x") / F.lit(total)).alias("rank"))
 
