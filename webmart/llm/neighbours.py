@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from webmart.llm.tables import store
 
-SHARD_ROWS = 4096
+# Every query walks every shard, so few large shards are searched sooner. One is built in a worker's memory.
+SHARD_ROWS = 16_384
+# With fewer vectors than that for each core, shards get smaller, down to this size, so that all cores build.
+LEAST_SHARD_ROWS = 4096
 DEGREE = 24
 BUILD_BEAM = 48
-SEARCH_BEAM = 64
+SEARCH_BEAM = 128
 RELAX = 1.2
 BATCH = 256
 # Queries that one search task holds; more are searched in further blocks.
@@ -140,7 +143,8 @@ def build_index(vectors: DataFrame, ids: int, shard_rows: int = SHARD_ROWS) -> D
     place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     nodes = usable_vectors(vectors).withColumn("place", place).where(F.col("place") <= ids)
     nodes = store(nodes.groupBy("embedding", "size").agg(F.sort_array(F.collect_list("vec_id")).alias("vec_ids")), "nodes")
-    shards = max(1, -(-nodes.count() // shard_rows))
+    count, cores = nodes.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(1, -(-count // shard_rows), min(cores, -(-count // LEAST_SHARD_ROWS)))
     nodes = nodes.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)))
     element = vectors.schema["embedding"].dataType.simpleString()
     schema = f"embedding {element}, size int, vec_ids array<long>, shard long, node long, near array<long>"
