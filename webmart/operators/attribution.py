@@ -84,6 +84,8 @@ def linear_attribution(sessions: DataFrame, dim: DataFrame, days: int = LOOKBACK
     # shared checkpoint folder instead of rebuilding the session fact four times.
     ensure_checkpoint_dir(s.sparkSession)
     s = s.checkpoint()
+    # Users without a conversion get no credit; most users are such.
+    s = s.join(s.where("converts").select(*keys).distinct(), keys, "left_semi").checkpoint()
     span = days * DAY_US
     ids = [*keys, "ga_session_id"]
     all_sessions = s.select(*keys, "t_us", F.lit(1).cast("bigint").alias("n"))
