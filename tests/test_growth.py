@@ -136,3 +136,15 @@ def test_staging_view_follows_its_table(spark):
     row = (1, "purchase", "u", 1, 1, *[None] * 8, dt.date(2025, 3, 1))
     raw_table.replace_days(spark, table, spark.createDataFrame([row], S.RAW_SCHEMA))
     assert spark.table(f"{table}_staged").count() == 1
+
+
+def made_event(day: int, user: str | None, device: str | None = "desktop", system: str | None = "Linux"):
+    at = dt.datetime(2025, 3, day, 12, tzinfo=dt.UTC)
+    return (int(at.timestamp() * 1e6), "page_view", user, 1, 1, device, system, "Firefox", "France", "a", "cpc", "c", "{}", at.date())
+
+
+def test_rows_that_differ_in_the_place_of_a_null_are_no_repeats(spark):
+    once = [made_event(1, "u", "x", None), made_event(1, "u", None, "x"), made_event(1, None), made_event(2, None)]
+    often = [made_event(3, None, None)] * 3 + [made_event(3, "v")] * 2
+    found = quality.repeated_rows(spark.createDataFrame(once + often, S.RAW_SCHEMA)).collect()
+    assert {tuple(r) for r in found} == {(*made_event(3, None, None), 3), (*made_event(3, "v"), 2)}

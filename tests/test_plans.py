@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from webmart import jobs
 from webmart.operators import models as M
+from webmart.operators import quality
 from webmart.session import new_workspace, read_raw_events
 from webmart.sources import landing
 
@@ -39,3 +40,9 @@ def test_reports_run_without_python(spark, tiny_dir):
     for job in (jobs.channel_report, jobs.campaign_report, jobs.purchase_funnel, jobs.page_transitions):
         text = plan(job(spark, tiny_dir))
         assert "Python" not in text, job.__name__
+
+
+def test_only_rows_that_may_repeat_are_grouped_whole(spark, tiny_dir):
+    whole = "HashAggregate(keys=[event_timestamp"
+    above, below = plan(quality.repeated_rows(read_raw_events(spark, tiny_dir))).split("LeftSemi")
+    assert whole in above and whole not in below

@@ -54,9 +54,17 @@ def payload_quality_report(raw: DataFrame) -> DataFrame:
 
 
 def repeated_rows(raw: DataFrame) -> DataFrame:
-    """Distinct rows occurring more than once, with their number of copies."""
+    """Distinct rows occurring more than once, with their number of copies.
+
+    Nearly all rows occur once, so a first pass counts short hashes instead of
+    holding whole rows in memory. Only rows whose hash repeats are then grouped
+    by all columns, which also tells apart different rows of one hash.
+    """
+    hashed = raw.select(*S.RAW_COLUMNS, F.xxhash64(*S.RAW_COLUMNS).alias("row_hash"))
+    repeated = hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     return (
-        raw.groupBy(*S.RAW_COLUMNS)
+        hashed.join(repeated, "row_hash", "left_semi")
+        .groupBy(*S.RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
