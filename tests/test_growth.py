@@ -148,3 +148,21 @@ def test_rows_that_differ_in_the_place_of_a_null_are_no_repeats(spark):
     often = [made_event(3, None, None)] * 3 + [made_event(3, "v")] * 2
     found = quality.repeated_rows(spark.createDataFrame(once + often, S.RAW_SCHEMA)).collect()
     assert {tuple(r) for r in found} == {(*made_event(3, None, None), 3), (*made_event(3, "v"), 2)}
+
+
+def test_arriving_files_stay_small_as_the_events_grow(spark, monkeypatch):
+    folders = []
+
+    def workspace(session, label):
+        folders.append(new_workspace(session, label))
+        return folders[-1]
+
+    data = new_workspace(spark, "t-arrivals")
+    made = [made_event(day, f"u{i}") for i in range(300) for day in (1, 2, 3)]
+    spark.createDataFrame(made, S.RAW_SCHEMA).coalesce(1).write.parquet(os.path.join(data, "landed_events.parquet"))
+    monkeypatch.setattr(jobs, "new_workspace", workspace)
+    monkeypatch.setattr(jobs, "ARRIVAL_ROWS", 100)
+    report = jobs.compact_landing(spark, data).collect()
+    assert [(r.row_count, r.files_before, r.files_after) for r in report] == [(300, jobs.SLICES, 1)] * 3
+    arrived = spark.read.parquet(os.path.join(next(f for f in folders if "arrivals" in f), "events"))
+    assert max(r["count"] for r in arrived.groupBy(F.input_file_name()).count().collect()) <= 100

@@ -10,6 +10,7 @@ Jobs that write take a fresh folder under the shared checkpoint root.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,8 @@ SITE_ORIGIN = "https://store.example.net"
 BATCH_FILES = 1000
 # Batches in which events arrive before their landing folder is compacted.
 SLICES = 4
+# Rows in each file of such a batch, at most.
+ARRIVAL_ROWS = 1_000_000
 
 
 class Marts:
@@ -439,10 +442,11 @@ def export_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the small files that a landing stream has left for each date, and report files and rows."""
     root = os.path.join(new_workspace(spark, "compact"), "landing")
-    # Many small batches: the stream takes the landed rows in slices.
-    pieces = os.path.join(new_workspace(spark, "arrivals"), "events")
-    read_raw_events(spark, data_dir).repartition(SLICES).write.parquet(pieces)
-    ST.land_all(ST.event_stream(spark, pieces, max_files_per_trigger=1), root, os.path.join(new_workspace(spark, "compact"), "checkpoint"))
+    # Many small batches: the stream takes the landed rows in slices, each of as many files as its rows need.
+    pieces, events = os.path.join(new_workspace(spark, "arrivals"), "events"), read_raw_events(spark, data_dir)
+    files = max(1, math.ceil(events.count() / (SLICES * ARRIVAL_ROWS)))
+    events.repartition(SLICES * files).write.parquet(pieces)
+    ST.land_all(ST.event_stream(spark, pieces, max_files_per_trigger=files), root, os.path.join(new_workspace(spark, "compact"), "checkpoint"))
     return landing.compact_landing(spark, root)
 
 

@@ -49,7 +49,7 @@ def scan_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_landing(spark: SparkSession, root: str, file_bytes: int = dated.FILE_BYTES) -> DataFrame:
-    """Merge the files of each day into as few as ``file_bytes`` allows.
+    """Merge the files of each day into one for every ``file_bytes``, or fewer; a small day ends as one file.
 
     Days that are compact already keep their files. Returns event_date,
     row_count, files_before and files_after. Meant to run between batches of a
@@ -63,7 +63,7 @@ def compact_landing(spark: SparkSession, root: str, file_bytes: int = dated.FILE
         if number > dated.files_for(size, file_bytes) and size < number * file_bytes / 2
     }
     if crowded:
-        dated.replace_dates(dated.read_dates(spark, root), root, crowded)
+        dated.merge_files(spark, root, crowded)
     after = dated.count_files(spark, root)
     counts = spark.createDataFrame([(day, before[day][0], after[day][0]) for day in before], "event_date date, files_before bigint, files_after bigint")
     rows = scan_landing(spark, root).groupBy("event_date").agg(F.count("*").alias("row_count"))
